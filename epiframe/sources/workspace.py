@@ -2,8 +2,10 @@
 logs they create.
 
 It is the folder that the cluster names in `spark.checkpoint.dir` (or the
-SparkContext's checkpoint directory). Every run takes a fresh, uniquely named
-sub-folder, so concurrent runs never share output.
+SparkContext's checkpoint directory). Where neither is set, a `_work` folder
+under the session's warehouse directory is used and registered as the
+checkpoint directory. Every run takes a fresh, uniquely named sub-folder, so
+concurrent runs never share output.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_work"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

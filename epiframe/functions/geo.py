@@ -15,4 +15,4 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.greatest(F.lit(0.0), F.least(F.lit(1.0), a))))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from epiframe.functions.geo import haversine_km
 from epiframe.functions.numeric import round_half_away

@@ -143,6 +143,57 @@ def report_display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.display_labels(vaccinated_vs_population(spark, tables_dir))
 
 
+GEO_MATCH_RATE_SQL = """WITH pts AS (
+  SELECT round(lat, 2) AS lat, round(lng, 2) AS lng, count(*) AS n FROM city_points
+  WHERE lat IS NOT NULL AND lng IS NOT NULL GROUP BY 1, 2),
+j AS (SELECT f.latitude IS NOT NULL AND f.longitude IS NOT NULL AS located, coalesce(p.n, 0) AS n
+      FROM indicator_facts f LEFT JOIN pts p ON f.latitude = p.lat AND f.longitude = p.lng)
+SELECT count(*) FILTER (WHERE located) AS located_rows,
+  count(*) FILTER (WHERE located AND n >= 1) AS matched_rows,
+  count(*) FILTER (WHERE located AND n >= 2) AS multi_matched_rows,
+  count(*) FILTER (WHERE NOT located) AS unlocated_rows FROM j"""
+
+CITY_POINT_COLLISIONS_SQL = """SELECT * FROM (
+  SELECT round(lat, 2) AS lat_2, round(lng, 2) AS lng_2, count(*) AS city_count,
+    count(DISTINCT country) AS country_count FROM city_points GROUP BY 1, 2) WHERE city_count >= 2"""
+
+
+def geo_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stored facts find one, several or no city by coordinates."""
+    from epiframe.operators.geo import geo_match_rate as rate
+    return rate(read_named(spark, tables_dir, "indicator_facts"),
+                read_named(spark, tables_dir, "city_points"))
+
+
+def city_point_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-decimal points shared by several cities."""
+    from epiframe.operators.geo import city_point_collisions as collisions
+    return collisions(read_named(spark, tables_dir, "city_points"))
+
+
+NEAREST_CITY_MATCH_SQL = """WITH p AS (
+  SELECT DISTINCT latitude, longitude FROM indicator_facts
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+c AS (SELECT city_id, country, lat, lng FROM city_points WHERE lat IS NOT NULL AND lng IS NOT NULL),
+d AS (SELECT p.latitude, p.longitude, c.city_id, c.country,
+  2 * 6371.0 * asin(sqrt(greatest(0.0, least(1.0,
+    pow(sin((radians(c.lat) - radians(p.latitude)) / 2), 2)
+    + cos(radians(p.latitude)) * cos(radians(c.lat))
+      * pow(sin((radians(c.lng) - radians(p.longitude)) / 2), 2))))) AS km
+  FROM p, c),
+b AS (SELECT latitude, longitude, arg_min({'id': city_id, 'c': country}, (km, city_id)) AS best,
+        min(km) AS km FROM d GROUP BY 1, 2)
+SELECT latitude, longitude, CASE WHEN km <= 25 THEN best.id END AS city_id,
+  CASE WHEN km <= 25 THEN best.c END AS country, km AS distance_km FROM b"""
+
+
+def nearest_city_match(spark: SparkSession, tables_dir: str, max_km: float = 25.0) -> DataFrame:
+    """Nearest city to each distinct stored coordinate pair."""
+    from epiframe.operators.geo import nearest_city
+    return nearest_city(read_named(spark, tables_dir, "indicator_facts"),
+                        read_named(spark, tables_dir, "city_points"), max_km)
+
+
 def latest_value_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last-known value per location and indicator."""
     return R.latest_value_per_location(read_named(spark, tables_dir, "indicator_facts"))

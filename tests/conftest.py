@@ -14,6 +14,7 @@ def spark():
          .config("spark.ui.enabled", "false")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.driver.memory", "8g")
+         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
          .getOrCreate())
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))

@@ -3,6 +3,7 @@ the same Parquet tables."""
 
 from __future__ import annotations
 
+import collections
 import datetime
 import math
 import os
@@ -76,11 +77,44 @@ def _close(a, b, rel=1e-9):
     return a == b
 
 
+def _micros(s: pd.Series) -> list:
+    if getattr(s.dt, "tz", None) is not None:
+        s = s.dt.tz_convert("UTC").dt.tz_localize(None)
+    na = s.isna().tolist()
+    vals = s.astype("datetime64[us]").astype("int64").tolist()
+    return [None if n else f"t{v}" for v, n in zip(vals, na)]
+
+
+def _canon_column(s: pd.Series) -> list:
+    if pd.api.types.is_datetime64_any_dtype(s):
+        return _micros(s)
+    if pd.api.types.is_float_dtype(s):
+        return [None if v != v else f"{v:.9g}" for v in s.tolist()]
+    first = next((v for v in s.tolist() if v is not None and v is not pd.NA), None)
+    if isinstance(first, (datetime.date, datetime.datetime)):
+        return _micros(pd.to_datetime(s))
+    out = []
+    for v in s.tolist():
+        v = _norm_value(v)
+        if isinstance(v, float):
+            v = f"{v:.9g}"
+        out.append(v)
+    return out
+
+
+def _canon(df: pd.DataFrame) -> collections.Counter:
+    cols = [_canon_column(df[c]) for c in df.columns]
+    return collections.Counter(zip(*cols)) if cols else collections.Counter()
+
+
 def assert_same(spark_df, tables_dir: str, sql: str, rel: float = 1e-9):
     """Same columns, same multiset of rows (floats within `rel`)."""
     got = spark_df.toPandas()
     want = duck(tables_dir, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    if _canon(got) == _canon(want):
+        return
     cols = list(got.columns)
     g = sorted(_rows(got, cols), key=_key)
     w = sorted(_rows(want, cols), key=_key)

@@ -70,13 +70,12 @@ def value_anomalies(facts: DataFrame, k: float = 1.5) -> DataFrame:
     The fences are one row per indicator, broadcast back to the facts.
     """
     from epiframe.operators.joins import bounded_broadcast
+    from epiframe.operators.quantiles import exact_quantiles
     f = facts.select("location_key", "date", "indicator", nan_to_null(F.col("value")).alias("value"),
                      "record_id").where(F.col("value").isNotNull())
-    q = F.percentile(F.col("value"), F.lit([0.25, 0.75]))
-    fences = (f.groupBy("indicator").agg(q.alias("_q"))
-              .select(F.col("indicator").alias("_ind"),
-                      (F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("_lo"),
-                      (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("_hi")))
+    qs, _ = exact_quantiles(f, "indicator", "value", (0.25, 0.75))
+    rows = [(ind, q1 - k * (q3 - q1), q3 + k * (q3 - q1)) for ind, (q1, q3) in qs.items()]
+    fences = facts.sparkSession.createDataFrame(rows, "_ind string, _lo double, _hi double")
     j = f.join(bounded_broadcast(fences), F.col("indicator") == F.col("_ind"))
     neg = F.col("value") < 0
     out = (F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi"))

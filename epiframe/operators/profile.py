@@ -3,10 +3,9 @@
 Every profile unpivots the profiled columns into (column_name, value) so one
 grouped aggregation covers all columns, with partial aggregation before the
 exchange. Quantiles are exact, linearly interpolated between order
-statistics at position (n - 1) * q; Spark's `percentile` keeps one counter
-per distinct value of a column, which is small for measures and dates but
-grows with the number of distinct values. `approx_quantiles` in
-`operators.sketches` is the bounded-memory alternative for huge tables.
+statistics at position (n - 1) * q, found by distributed selection in
+bounded memory (`operators.quantiles`). The result tables hold one row per
+profiled column and are assembled from those small aggregates.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiframe.functions.numeric import nan_to_null
+from epiframe.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -44,19 +44,25 @@ def timestamp_columns(df: DataFrame) -> list[str]:
             if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))]
 
 
+NUMERIC_PROFILE_SCHEMA = T.StructType([
+    T.StructField("column_name", T.StringType(), False), T.StructField("count", T.LongType(), False),
+    T.StructField("mean", T.DoubleType(), True), T.StructField("std", T.DoubleType(), True),
+    T.StructField("min", T.DoubleType(), True), T.StructField("p25", T.DoubleType(), True),
+    T.StructField("p50", T.DoubleType(), True), T.StructField("p75", T.DoubleType(), True),
+    T.StructField("max", T.DoubleType(), True)])
+
+
 def describe_numeric(df: DataFrame, columns=None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per numeric
     column, over present values (NULL and NaN are missing)."""
     columns = list(columns) if columns is not None else numeric_columns(df)
     long = _stack(df, columns, lambda c: nan_to_null(c.cast("double")))
-    q = F.percentile(F.col("v"), F.lit(list(QUARTILES)))
-    out = long.groupBy("column_name").agg(
-        F.count("v").alias("count"), F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"), F.min("v").alias("min"), q.alias("_q"),
-        F.max("v").alias("max"))
-    return out.select("column_name", "count", "mean", "std", "min",
-                      F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                      F.col("_q")[2].alias("p75"), "max")
+    qs, stats = exact_quantiles(long, "column_name", "v", QUARTILES, extra_aggs={
+        "count": F.count("v"), "mean": F.avg("v"), "std": F.stddev_samp("v"),
+        "min": F.min("v"), "max": F.max("v")})
+    rows = [(c, stats[c]["count"], stats[c]["mean"], stats[c]["std"], stats[c]["min"], *qs[c],
+             stats[c]["max"]) for c in columns]
+    return df.sparkSession.createDataFrame(rows, NUMERIC_PROFILE_SCHEMA)
 
 
 def describe_categorical(df: DataFrame, columns=None) -> DataFrame:
@@ -81,28 +87,36 @@ def describe_categorical(df: DataFrame, columns=None) -> DataFrame:
                     F.col("_top.v").alias("top"), (-F.col("_top.neg")).cast("long").alias("freq")))
 
 
+TEMPORAL_PROFILE_SCHEMA = T.StructType(
+    [T.StructField("column_name", T.StringType(), False), T.StructField("count", T.LongType(), False)]
+    + [T.StructField(n, T.TimestampType(), True) for n in ("mean", "min", "p25", "p50", "p75", "max")])
+
+
 def describe_temporal(df: DataFrame, columns=None) -> DataFrame:
     """count, mean, min, exact quartiles and max per timestamp column.
 
     Timestamps are aggregated as microseconds since the epoch; the mean is an
     exact decimal sum divided by the count, so it is exact to a microsecond.
     """
+    import datetime as dt
     columns = list(columns) if columns is not None else timestamp_columns(df)
     long = _stack(df, columns, lambda c: F.unix_micros(c.cast("timestamp")))
-    q = F.percentile(F.col("v"), F.lit(list(QUARTILES)))
-    out = long.groupBy("column_name").agg(
-        F.count("v").alias("count"), F.sum(F.col("v").cast("decimal(38,0)")).alias("_sum"),
-        F.min("v").alias("_min"), q.alias("_q"), F.max("v").alias("_max"))
-
-    def ts(c: Column) -> Column:
-        return F.timestamp_micros(F.round(c).cast("long"))
-
-    mean = F.col("_sum") / F.col("count")
-    return out.select("column_name", "count",
-                      F.when(F.col("count") > 0, ts(mean.cast("decimal(38,0)"))).alias("mean"),
-                      ts(F.col("_min")).alias("min"), ts(F.col("_q")[0]).alias("p25"),
-                      ts(F.col("_q")[1]).alias("p50"), ts(F.col("_q")[2]).alias("p75"),
-                      ts(F.col("_max")).alias("max"))
+    qs, stats = exact_quantiles(long, "column_name", "v", QUARTILES, extra_aggs={
+        "count": F.count("v"), "sum": F.sum(F.col("v").cast("decimal(38,0)")),
+        "min": F.min("v"), "max": F.max("v")})
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def ts(micros):
+        if micros is None:
+            return None
+        return epoch + dt.timedelta(microseconds=int(round(micros)))
+
+    rows = []
+    for c in columns:
+        r = stats[c]
+        mean = None if not r["count"] else ts((r["sum"] / r["count"]).to_integral_value())
+        rows.append((c, r["count"], mean, ts(r["min"]), *[ts(x) for x in qs[c]], ts(r["max"])))
+    return df.sparkSession.createDataFrame(rows, TEMPORAL_PROFILE_SCHEMA)
 
 
 def indicator_stats(facts: DataFrame, key: str = "indicator", value: str = "value") -> DataFrame:

@@ -38,3 +38,24 @@ def test_summary_report_covers_every_column(spark, sf001):
     assert ("numeric", "value") in names and ("temporal", "created_at") in names
     assert ("categorical", "location_key") in names
     assert any(r.section == "indicator" for r in rows)
+
+
+def test_exact_quantiles_against_brute_force(spark):
+    import random
+    from epiframe.operators.quantiles import exact_quantiles
+    rnd = random.Random(7)
+    rows = [("a", float(rnd.randint(0, 50))) for _ in range(3000)]  # many ties
+    rows += [("b", rnd.random()) for _ in range(5000)]
+    rows += [("c", 1.0)] * 700 + [("c", 2.0)]
+    rows += [("d", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got, _ = exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75), max_bracket=100, grid=64, accuracy=1000)
+    for g in "abcd":
+        xs = sorted(v for k, v in rows if k == g)
+        n = len(xs)
+        for q, x in zip((0.25, 0.5, 0.75), got[g]):
+            pos = (n - 1) * q
+            lo = int(pos)
+            hi = min(lo + 1, n - 1)
+            want = xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
+            assert abs(x - want) < 1e-12, (g, q, x, want)

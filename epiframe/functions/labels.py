@@ -18,3 +18,9 @@ def indicator_label(col: Column) -> Column:
     each word is capitalized (cumulative_persons_fully_vaccinated gives
     Cumulative Persons Fully Vaccinated)."""
     return F.initcap(F.regexp_replace(col, "_", " "))
+
+
+def decimal_label(col: Column, digits: int = 0) -> Column:
+    """Number written with a fixed number of decimals and no separators,
+    rounded half to even (2.5 gives 2, 0.25 with one decimal gives 0.2)."""
+    return F.bround(col.cast("double"), digits).cast(f"decimal(38,{digits})").cast("string")

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from epiframe.defaults import (FEMALE_CASES, FULLY_VACCINATED, GENDER_INDICATORS, MALE_CASES,
                                REPORT_INDICATORS)
@@ -23,8 +22,10 @@ from epiframe.functions.dates import parse_day, parse_day_or_fail
 from epiframe.functions.labels import indicator_label, thousands_label
 from epiframe.functions.numeric import nan_to_null
 from epiframe.functions.text import normalize_key
+from epiframe.operators.aggregates import (fill_nulls, pivot_mean, pivot_sum, population_inner_join,
+                                           sort_by_last_column, sort_desc)
+from epiframe.operators.filters import filter_in, filter_not_null, filter_positive
 from epiframe.operators.geo import geo_left_join
-from epiframe.operators.joins import bounded_broadcast
 
 ENRICHED_COLUMNS = ("location_key", "date", "latitude", "longitude", "indicator", "value",
                     "city_id", "city", "country")
@@ -38,9 +39,9 @@ def enriched_facts(facts: DataFrame, cities: DataFrame, indicators=REPORT_INDICA
     parsed only for kept rows and a kept row whose date is not a real day
     fails the job. NaN values become NULL.
     """
-    kept = (facts.select("location_key", "date", "latitude", "longitude", "indicator", "value")
-            .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                   & F.col("indicator").isin(*indicators)))
+    kept = filter_in(filter_not_null(
+        facts.select("location_key", "date", "latitude", "longitude", "indicator", "value"),
+        "latitude", "longitude"), "indicator", indicators)
     kept = kept.withColumns({"date": parse_day_or_fail(F.col("date")),
                              "value": nan_to_null(F.col("value"))})
     return geo_left_join(kept, cities, ("city_id", "city", "country"),
@@ -48,7 +49,7 @@ def enriched_facts(facts: DataFrame, cities: DataFrame, indicators=REPORT_INDICA
 
 
 def _positive(df: DataFrame, indicators) -> DataFrame:
-    return df.where((F.col("value") > 0) & F.col("indicator").isin(*indicators))
+    return filter_in(filter_positive(df), "indicator", indicators)
 
 
 def cases_by_gender(enriched: DataFrame, indicators=GENDER_INDICATORS) -> DataFrame:
@@ -63,35 +64,25 @@ def cases_by_gender_over_time(enriched: DataFrame, indicators=GENDER_INDICATORS)
     The pivot values are given, so no discovery job runs; a day without rows
     of one indicator keeps NULL in that column.
     """
-    inds = sorted(indicators)
-    return (_positive(enriched, inds).groupBy("date").pivot("indicator", inds)
-            .agg(F.sum("value")).select("date", *inds))
+    return pivot_sum(_positive(enriched, indicators), "date", "indicator", indicators)
 
 
 def _country_base(enriched: DataFrame, indicators) -> DataFrame:
-    return _positive(enriched, indicators).where(F.col("country").isNotNull())
-
-
-def _ranked(df: DataFrame, by: str, key: str = "country") -> DataFrame:
-    # One row per country: the global ordering runs over a small result.
-    w = Window.orderBy(F.desc(by), F.asc(key))
-    return df.withColumn("position", F.row_number().over(w).cast("int"))
+    return filter_not_null(_positive(enriched, indicators), "country")
 
 
 def country_heatmap(enriched: DataFrame, indicators=GENDER_INDICATORS) -> DataFrame:
     """Per matched country, mean positive value per gender indicator (0 when
     absent), ranked by the last indicator in name order (male)."""
     inds = sorted(indicators)
-    m = (_country_base(enriched, inds).groupBy("country").pivot("indicator", inds)
-         .agg(F.avg("value")).na.fill(0.0, subset=inds).select("country", *inds))
-    return _ranked(m, inds[-1])
+    m = fill_nulls(pivot_mean(_country_base(enriched, inds), "country", "indicator", inds), inds)
+    return sort_by_last_column(m, "country")
 
 
 def cases_by_country_gender(enriched: DataFrame, indicators=GENDER_INDICATORS) -> DataFrame:
     """Per matched country, total positive value per gender indicator and overall."""
     inds = sorted(indicators)
-    m = (_country_base(enriched, inds).groupBy("country").pivot("indicator", inds)
-         .agg(F.sum("value")).na.fill(0.0, subset=inds))
+    m = fill_nulls(pivot_sum(_country_base(enriched, inds), "country", "indicator", inds), inds)
     return m.select("country", *inds, sum(F.col(i) for i in inds).alias("total"))
 
 
@@ -105,10 +96,8 @@ def vaccinated_vs_population(enriched: DataFrame, population: DataFrame,
                              indicator: str = FULLY_VACCINATED) -> DataFrame:
     """Per country in both the facts and the population table: total
     positive vaccinated value beside population, ranked by the total."""
-    totals = vaccinated_totals(enriched, indicator)
-    pop = bounded_broadcast(population.select("country", "population"))
-    return _ranked(totals.join(pop, "country", "inner"), "value").select(
-        "country", "value", "population", "position")
+    joined = population_inner_join(vaccinated_totals(enriched, indicator), population)
+    return sort_desc(joined, "value", "country").select("country", "value", "population", "position")
 
 
 def unmatched_countries(enriched: DataFrame, population: DataFrame,
@@ -131,8 +120,7 @@ def per_capita_rates(enriched: DataFrame, population: DataFrame,
         F.coalesce(F.sum(F.when(is_case, F.col("value"))), F.lit(0.0)).alias("confirmed"),
         F.coalesce(F.sum(F.when(F.col("indicator") == vaccinated_indicator, F.col("value"))),
                    F.lit(0.0)).alias("vaccinated")))
-    pop = bounded_broadcast(population.select("country", "population"))
-    j = totals.join(pop, "country", "inner")
+    j = population_inner_join(totals, population)
     p = F.when(F.col("population") != 0, F.col("population").cast("double"))
     return j.select("country", "confirmed", "vaccinated", "population",
                     (F.col("confirmed") / p * F.lit(100000.0)).alias("confirmed_per_100k"),

@@ -52,6 +52,21 @@ def read_lookup_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
         raise FileNotFoundError(f"cannot read lookup file {path}: {exc}") from exc
 
 
+def inline_table(spark: SparkSession, rows, schema) -> DataFrame:
+    """A small dimension from literal rows, e.g. a hand-maintained lookup."""
+    return spark.createDataFrame(rows, schema)
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table as CSV with a header, keeping surrounding white space
+    and quoting with doubled quotes, so `read_wide(..., fmt="csv")` and
+    `read_lookup_csv` read it back unchanged."""
+    check_destination(df, path)
+    (df.write.mode(mode).option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
+
+
 def _norm(path: str) -> str:
     p = path.rstrip("/")
     for prefix in ("file://", "file:"):

@@ -34,9 +34,9 @@ def unpivot_wide(df: DataFrame, ids=ID_COLUMNS, measures=None,
     """One row per id tuple and measure, missing cells kept as NULL rows.
 
     Measures are coerced to double first (text that is not a number becomes
-    NULL) so mixed types can share one value column. Built as a single
-    generator over an array of structs rather than a many-branch expand,
-    which keeps the plan flat for extracts with hundreds of columns.
+    NULL) so mixed types can share one value column. Built as one `stack`
+    generator rather than a many-branch expand, which keeps the plan flat
+    and fast for extracts with hundreds of columns.
     """
     missing = [c for c in ids if c not in df.columns]
     if missing:
@@ -46,8 +46,9 @@ def unpivot_wide(df: DataFrame, ids=ID_COLUMNS, measures=None,
     cells = []
     for m in measures:
         v = coerce_numeric(_q(m), types[m]) if coerce else _q(m)
-        cells.append(F.struct(F.lit(m).alias(name_col), v.cast("double").alias(value_col)))
-    return df.select(*[_q(c) for c in ids], F.inline(F.array(*cells)))
+        cells += [F.lit(m), v.cast("double")]
+    return df.select(*[_q(c) for c in ids],
+                     F.stack(F.lit(len(measures)), *cells).alias(name_col, value_col))
 
 
 def validate_wide(df: DataFrame, required=REQUIRED_COLUMNS) -> list[str]:

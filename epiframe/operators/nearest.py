@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.geo import EARTH_RADIUS_KM, haversine_km
 from epiframe.operators.joins import bounded_broadcast
+from epiframe.sources.workspace import shared_root
 
 
 def _best(cand: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def _best(cand: DataFrame) -> DataFrame:
 
 def nearest_city_search(points: DataFrame, cities: DataFrame, max_km: float = 25.0,
                         cell_deg: float | None = None, rings=(1, 4, 16)) -> DataFrame:
+    shared_root(points.sparkSession)  # checkpoints below go to the shared folder
     cell = float(cell_deg or 1.0)
     top_band = int(math.floor(180.0 / cell))
     pts = (points.select("latitude", "longitude")
@@ -51,9 +53,13 @@ def nearest_city_search(points: DataFrame, cities: DataFrame, max_km: float = 25
         gap = F.least(F.when(F.col("_pband") - r <= 0, inf).otherwise(F.col("latitude") - lo_edge),
                       F.when(F.col("_pband") + r >= top_band, inf).otherwise(hi_edge - F.col("latitude")))
         bound = F.lit(EARTH_RADIUS_KM) * F.radians(gap)
-        ok = best.where(F.col("_b.d") < bound).select("latitude", "longitude", "_b")
+        # Materialize each ring once (in the shared checkpoint folder), so
+        # later rings and the final union do not recompute earlier ones.
+        ring = best.withColumn("_ok", F.col("_b.d") < bound).checkpoint()
+        ok = ring.where("_ok").select("latitude", "longitude", "_b")
         settled.append(ok)
-        residue = residue.join(ok.select("latitude", "longitude"), ["latitude", "longitude"], "left_anti")
+        residue = residue.join(ok.select("latitude", "longitude"), ["latitude", "longitude"],
+                               "left_anti").checkpoint()
     rest = residue.select("latitude", "longitude").unionByName(
         pts.where(~in_range).select("latitude", "longitude"))
     everything = rest.select("latitude", "longitude", F.lit(-1).alias("_pband"), F.lit(-1).alias("_r"),

@@ -121,3 +121,20 @@ def test_stage_metrics_seconds(spark, sf001):
     rows = L.stage_metrics(spark, sf001).collect()
     assert sorted(r.stage for r in rows) == ["extract", "load", "transform"]
     assert all(r.seconds >= 0 for r in rows)
+
+
+def test_missing_source_names_it(spark, tmp_path):
+    from epiframe.sources.wide import read_wide
+    missing = str(tmp_path / "no_such_extract")
+    with pytest.raises(FileNotFoundError, match="no_such_extract"):
+        read_wide(spark, missing)
+
+
+def test_extract_keeps_rows_and_columns(spark, sf001):
+    from pyspark.sql import Observation
+    from epiframe.sources.wide import read_wide
+    obs = Observation("x")
+    df = read_wide(spark, f"{sf001}/observations_wide.parquet", observation=obs)
+    n = df.count()
+    assert obs.get["rows"] == n == spark.read.parquet(f"{sf001}/observations_wide.parquet").count()
+    assert len(df.columns) == 36

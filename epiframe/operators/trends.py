@@ -66,3 +66,28 @@ def forecast(fits: DataFrame, horizon: int = 7, epoch: dt.date = EPOCH) -> DataF
         F.date_add(F.lit(epoch), x.cast("int")).alias("date"),
         F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * x).alias("forecast_total"),
         F.col("r2").alias("fit_r2"))
+
+
+def rolling_daily_mean(facts: DataFrame, indicator: str = "new_confirmed", days: int = 7) -> DataFrame:
+    """Per canonical location and day: the day's value of `indicator` and its
+    trailing `days`-day mean over the days that reported.
+
+    Repeated and older-load copies of a day's fact collapse to the largest
+    value first, so each window partition holds at most one row per day of
+    one location, however many rows that location has.
+    """
+    from pyspark.sql.window import Window
+
+    from epiframe.functions.dates import parse_day
+    from epiframe.functions.numeric import nan_to_null
+    from epiframe.functions.text import normalize_key
+    f = (facts.where(F.col("indicator") == indicator)
+         .select(normalize_key(F.col("location_key")).alias("location_key"),
+                 parse_day(F.col("date")).alias("date"), nan_to_null(F.col("value")).alias("value"))
+         .where(F.col("location_key").isNotNull() & F.col("date").isNotNull() & F.col("value").isNotNull()))
+    daily = f.groupBy("location_key", "date").agg(F.max("value").alias("value"))
+    w = (Window.partitionBy("location_key").orderBy(F.unix_date(F.col("date")))
+         .rangeBetween(-(days - 1), 0))
+    return daily.select("location_key", "date", "value",
+                        F.avg("value").over(w).alias("rolling_mean"),
+                        F.count(F.lit(1)).over(w).alias("days_in_window"))

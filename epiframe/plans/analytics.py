@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epiframe.operators import sketches as SK
 from epiframe.operators import trends as TR
 from epiframe.plans import reports as RP
-from epiframe.plans.sql_parts import ENRICHED_CTE
+from epiframe.plans.sql_parts import ENRICHED_CTE, day, key, nan_null
 from epiframe.sources.tables import read_named
 
 VACCINATION_CASE_CORRELATION_SQL = f"""WITH r AS ({RP.PER_CAPITA_RATES_SQL}),
@@ -29,6 +29,17 @@ SELECT country, count(*) AS points,
 FROM t GROUP BY country"""
 
 
+ROLLING_NEW_CASES_SQL = f"""WITH f AS (
+  SELECT {key('location_key')} AS location_key, {day('date')} AS date, {nan_null('value')} AS value
+  FROM indicator_facts WHERE indicator = 'new_confirmed'),
+d AS (SELECT location_key, date, max(value) AS value FROM f
+      WHERE location_key IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL GROUP BY ALL)
+SELECT location_key, date, value,
+  avg(value) OVER w AS rolling_mean, count(*) OVER w AS days_in_window
+FROM d WINDOW w AS (PARTITION BY location_key ORDER BY date
+  RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+
 def _facts(spark, tables_dir):
     return read_named(spark, tables_dir, "indicator_facts")
 
@@ -66,3 +77,8 @@ def case_growth_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7)
     """Daily confirmed totals projected per country for the days after its
     last observed day."""
     return TR.forecast(_fits(spark, tables_dir), horizon)
+
+
+def rolling_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily new confirmed cases per location with a 7-day trailing mean."""
+    return TR.rolling_daily_mean(_facts(spark, tables_dir))

@@ -60,3 +60,9 @@ def test_forecast_follows_fit(spark, sf001):
     f = A.case_growth_forecast(spark, sf001)
     assert f.where(F.col("forecast_total") < 0).count() == 0
     assert f.groupBy("country").count().where("count != 7").count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rolling_new_cases_matches_reference_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(A.rolling_new_cases(spark, d), d, A.ROLLING_NEW_CASES_SQL, rel=1e-9)

@@ -94,3 +94,12 @@ def test_restore_refuses_existing_path(spark, sf001):
     P.restore_table(spark, path, run + "/restored")
     with pytest.raises(Exception):
         P.restore_table(spark, path, run + "/restored")
+
+
+def test_fingerprint_tells_multisets_apart(spark):
+    from epiframe.operators.backup import fingerprint, same_rows
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "a int, b string")
+    b = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "a int, b string")
+    c = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "a int, b string")
+    assert fingerprint(a) == fingerprint(b) and fingerprint(a) != fingerprint(c)
+    assert same_rows(a, b, exact=True) and not same_rows(a, c, exact=True)

@@ -53,42 +53,91 @@ def latest_changes(changes: DataFrame, key=MERGE_KEY, ts: str = "changed_at") ->
 
 
 def upsert(facts: DataFrame, changes: DataFrame, next_record_id: int, user_id: str = DEFAULT_USER,
-           source: str = DEFAULT_SOURCE, key=MERGE_KEY, ts: str = "changed_at") -> DataFrame:
+           source: str = DEFAULT_SOURCE, key=MERGE_KEY, ts: str = "changed_at",
+           broadcast_max_rows: int | None = None) -> DataFrame:
     """Merge a correction batch into the stored facts by key (NULL equals NULL).
 
-    One full outer join on the key: matched stored rows (all of them,
-    repeats included) take the winner's coordinates and value with
-    updated_at = changed_at; unmatched stored rows stay; winners without a
-    stored row become new rows stamped with changed_at, the given user and
-    source, and fresh record ids starting at `next_record_id` (unique, not
-    consecutive). Re-running the same batch on the result changes nothing.
+    Matched stored rows (all of them, repeats included) take the winner's
+    coordinates and value with updated_at = changed_at; unmatched stored rows
+    stay; winners without a stored row become new rows stamped with
+    changed_at, the given user and source, and fresh record ids starting at
+    `next_record_id` (unique, not consecutive). Re-running the same batch on
+    the result changes nothing.
+
+    When the batch's winners fit the broadcast bound, every join broadcasts
+    them (or the matched keys, which are fewer), so the fact table is never
+    shuffled and a key holding a large share of the facts costs no straggler
+    task. Larger batches use one full outer join on the key.
     """
+    from epiframe.defaults import BROADCAST_MAX_ROWS
     win = latest_changes(changes, key, ts).select(
         *[F.col(k).alias(f"_c_{k}") for k in key],
         F.col("latitude").alias("_c_lat"), F.col("longitude").alias("_c_lon"),
         F.col("value").alias("_c_value"), F.col(ts).alias("_c_ts"), F.lit(True).alias("_c_hit"))
-    cond = None
-    for k in key:
-        c = F.col(k).eqNullSafe(F.col(f"_c_{k}"))
-        cond = c if cond is None else cond & c
-    j = facts.withColumn("_f_hit", F.lit(True)).join(win, cond, "full_outer")
-    stored = F.col("_f_hit").isNotNull()
-    matched = stored & F.col("_c_hit").isNotNull()
-    new = ~stored
+
+    def on(left_prefix: str, right_prefix: str):
+        cond = None
+        for k in key:
+            c = F.col(f"{left_prefix}{k}").eqNullSafe(F.col(f"{right_prefix}{k}"))
+            cond = c if cond is None else cond & c
+        return cond
+
+    bound = BROADCAST_MAX_ROWS if broadcast_max_rows is None else broadcast_max_rows
+    small = win.limit(bound + 1).count() <= bound
+    types = dict(facts.dtypes)
+    if small:
+        bwin = F.broadcast(win)
+        updated = facts.join(bwin, on("", "_c_"), "left")
+        matched_keys = (facts.select(*key).join(bwin, on("", "_c_"), "left_semi")
+                        .dropDuplicates().select(*[F.col(k).alias(f"_m_{k}") for k in key]))
+        new_rows = win.join(F.broadcast(matched_keys), on("_c_", "_m_"), "left_anti")
+        old = _merged_columns(updated, facts.columns, key, stored=True, user_id=user_id, source=source,
+                              next_id=next_record_id)
+        add = _merged_columns(new_rows, facts.columns, key, stored=False, user_id=user_id, source=source,
+                              next_id=next_record_id)
+        return old.select(*[F.col(c).cast(types[c]) for c in facts.columns]).unionByName(
+            add.select(*[F.col(c).cast(types[c]) for c in facts.columns]))
+    j = facts.withColumn("_f_hit", F.lit(True)).join(win, on("", "_c_"), "full_outer")
+    out = _merged_columns(j, facts.columns, key, stored=None, user_id=user_id, source=source,
+                          next_id=next_record_id)
+    return out.select(*[F.col(c).cast(types[c]) for c in facts.columns])
+
+
+def _merged_columns(j: DataFrame, columns, key, stored, user_id, source, next_id) -> DataFrame:
+    """Output columns of a merge from a joined frame. `stored` is True when
+    every row is a stored row, False when every row is a new winner, and None
+    when a full outer join mixes both (told apart by `_f_hit`)."""
+    if stored is None:
+        is_stored = F.col("_f_hit").isNotNull()
+    else:
+        is_stored = F.lit(bool(stored))
+    matched = is_stored & F.col("_c_hit").isNotNull()
+    keep = is_stored & ~matched
+    new = ~is_stored
     out = {
-        **{k: F.when(new, F.col(f"_c_{k}")).otherwise(F.col(k)) for k in key},
-        "latitude": F.when(stored & ~matched, F.col("latitude")).otherwise(F.col("_c_lat")),
-        "longitude": F.when(stored & ~matched, F.col("longitude")).otherwise(F.col("_c_lon")),
-        "value": F.when(stored & ~matched, F.col("value")).otherwise(F.col("_c_value")),
-        "created_at": F.when(new, F.col("_c_ts")).otherwise(F.col("created_at")),
-        "updated_at": F.when(stored & ~matched, F.col("updated_at")).otherwise(F.col("_c_ts")),
-        "commit_dt": F.when(new, F.col("_c_ts")).otherwise(F.col("commit_dt")),
-        "record_id": F.when(new, F.lit(next_record_id) + F.monotonically_increasing_id())
-                     .otherwise(F.col("record_id")),
-        "user_id": F.when(new, F.lit(user_id)).otherwise(F.col("user_id")),
-        "source": F.when(new, F.lit(source)).otherwise(F.col("source")),
+        **{k: F.when(new, F.col(f"_c_{k}")).otherwise(F.col(k)) if stored is not False
+           else F.col(f"_c_{k}") for k in key},
+        "latitude": F.when(keep, F.col("latitude")).otherwise(F.col("_c_lat")) if stored is not False
+        else F.col("_c_lat"),
+        "longitude": F.when(keep, F.col("longitude")).otherwise(F.col("_c_lon")) if stored is not False
+        else F.col("_c_lon"),
+        "value": F.when(keep, F.col("value")).otherwise(F.col("_c_value")) if stored is not False
+        else F.col("_c_value"),
+        "created_at": F.when(new, F.col("_c_ts")).otherwise(F.col("created_at")) if stored is not False
+        else F.col("_c_ts"),
+        "updated_at": F.when(keep, F.col("updated_at")).otherwise(F.col("_c_ts")) if stored is not False
+        else F.col("_c_ts"),
+        "commit_dt": F.when(new, F.col("_c_ts")).otherwise(F.col("commit_dt")) if stored is not False
+        else F.col("_c_ts"),
+        "record_id": (F.when(new, F.lit(next_id) + F.monotonically_increasing_id())
+                      .otherwise(F.col("record_id"))) if stored is not False
+        else F.lit(next_id) + F.monotonically_increasing_id(),
+        "user_id": F.when(new, F.lit(user_id)).otherwise(F.col("user_id")) if stored is not False
+        else F.lit(user_id),
+        "source": F.when(new, F.lit(source)).otherwise(F.col("source")) if stored is not False
+        else F.lit(source),
     }
-    return j.select(*[out[c].cast(dict(facts.dtypes)[c]).alias(c) for c in facts.columns])
+    return j.select(*[out[c].alias(c) for c in columns])
 
 
 def next_record_id(facts: DataFrame) -> int:

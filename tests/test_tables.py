@@ -103,3 +103,19 @@ def test_fingerprint_tells_multisets_apart(spark):
     c = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "a int, b string")
     assert fingerprint(a) == fingerprint(b) and fingerprint(a) != fingerprint(c)
     assert same_rows(a, b, exact=True) and not same_rows(a, c, exact=True)
+
+
+@pytest.mark.parametrize("bound", [0, 1_000_000])
+def test_merge_plans_agree(spark, sf001, bound):
+    facts = spark.read.parquet(f"{sf001}/indicator_facts.parquet")
+    changes = spark.read.parquet(f"{sf001}/fact_changes.parquet")
+    nid = M.next_record_id(facts)
+    out = M.upsert(facts, changes, nid, broadcast_max_rows=bound).drop("record_id")
+    assert_same(out, sf001, MERGE_SQL)
+
+
+def test_small_batch_merge_does_not_shuffle_facts(spark, sf001):
+    facts = spark.read.parquet(f"{sf001}/indicator_facts.parquet")
+    changes = spark.read.parquet(f"{sf001}/fact_changes.parquet")
+    plan = M.upsert(facts, changes, 10**9)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

@@ -15,7 +15,9 @@ The value at 0-based rank k of a group is found by narrowing a bracket
 The first sketch is computed in the same aggregation as the caller's other
 statistics (count, mean, ...), so a profile costs two passes up to about
 `max_bracket * grid / 4` values per group; each further pass divides the
-bracket by about `grid / 4`. Each pass is one grouped aggregation with
+bracket by about `grid / 4`. At most `max_total` values (with their
+multiplicities) reach the driver in one pass; brackets beyond that budget
+are narrowed again instead. Each pass is one grouped aggregation with
 partial aggregation, joined to a one-row-per-group table of bracket bounds
 (broadcast), so nothing is shuffled but small partial aggregates, no task or
 the driver holds more than `max_bracket` values of a bracket, and a value
@@ -63,7 +65,7 @@ def _value_at(vals, lo, hi, rank):
 
 def exact_quantiles(df: DataFrame, group: str, value: str, qs=(0.25, 0.5, 0.75),
                     extra_aggs: dict | None = None, grid: int = 1024, accuracy: int = 10000,
-                    max_bracket: int = 200_000, max_rounds: int = 8):
+                    max_bracket: int = 200_000, max_total: int = 1_000_000, max_rounds: int = 12):
     """({group value: [quantile per q]}, {group value: Row of extra_aggs}).
 
     Quantiles are linearly interpolated at (n-1)*q over the group's values,
@@ -102,10 +104,14 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs=(0.25, 0.5, 0.75),
         if not pending:
             break
         slots = {}  # g -> {(lo, hi): [slot index, collect?, [k...]]}
-        for (g, k), (lo, hi, size) in pending.items():
+        budget = max_total  # values returned to the driver in this round, at most
+        for (g, k), (lo, hi, size) in sorted(pending.items(), key=lambda t: t[1][2]):
             gs = slots.setdefault(g, {})
             if (lo, hi) not in gs:
-                gs[(lo, hi)] = [len(gs), size <= max_bracket, []]
+                collect = size <= max_bracket and size <= budget
+                if collect:
+                    budget -= size
+                gs[(lo, hi)] = [len(gs), collect, []]
             gs[(lo, hi)][2].append(k)
         width = max(len(gs) for gs in slots.values())
         fields = [T.StructField("g", T.StringType(), True)]

@@ -59,3 +59,21 @@ def test_exact_quantiles_against_brute_force(spark):
             hi = min(lo + 1, n - 1)
             want = xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
             assert abs(x - want) < 1e-12, (g, q, x, want)
+
+
+def test_exact_quantiles_with_a_small_budget(spark):
+    import random
+    from epiframe.operators.quantiles import exact_quantiles
+    rnd = random.Random(3)
+    rows = [(g, rnd.random() * 1000) for g in "xyz" for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got, _ = exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75), max_bracket=500, max_total=600,
+                             grid=32, accuracy=1000)
+    for g in "xyz":
+        xs = sorted(v for k, v in rows if k == g)
+        n = len(xs)
+        for q, x in zip((0.25, 0.5, 0.75), got[g]):
+            pos = (n - 1) * q
+            lo = int(pos)
+            want = xs[lo] + (xs[min(lo + 1, n - 1)] - xs[lo]) * (pos - lo)
+            assert abs(x - want) < 1e-9

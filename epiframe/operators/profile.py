@@ -128,6 +128,39 @@ def indicator_stats(facts: DataFrame, key: str = "indicator", value: str = "valu
                                   F.count(v).alias("count"))
 
 
+def _numeric_and_temporal(df: DataFrame, num_cols, time_cols):
+    """Both profiles from one stack of all their columns (timestamps as
+    microseconds), so the exact quartiles cost two passes in total."""
+    import datetime as dt
+    cells = ([F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(f"`{c}`").cast("double")).alias("v"))
+              for c in num_cols]
+             + [F.struct(F.lit(c).alias("column_name"),
+                         F.unix_micros(F.col(f"`{c}`").cast("timestamp")).cast("double").alias("v"))
+                for c in time_cols])
+    long = df.select(F.inline(F.array(*cells)))
+    qs, st = exact_quantiles(long, "column_name", "v", QUARTILES, extra_aggs={
+        "count": F.count("v"), "mean": F.avg("v"), "std": F.stddev_samp("v"),
+        # exact decimal sums only for timestamps (microseconds are integers)
+        "sum": F.sum(F.when(F.col("g").isin(*time_cols) if time_cols else F.lit(False),
+                            F.col("v").cast("decimal(38,0)"))),
+        "min": F.min("v"), "max": F.max("v")})
+    spark = df.sparkSession
+    num = spark.createDataFrame(
+        [(c, st[c]["count"], st[c]["mean"], st[c]["std"], st[c]["min"], *qs[c], st[c]["max"])
+         for c in num_cols], NUMERIC_PROFILE_SCHEMA)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def ts(micros):
+        return None if micros is None else epoch + dt.timedelta(microseconds=int(round(micros)))
+
+    rows = []
+    for c in time_cols:
+        r = st[c]
+        mean = None if not r["count"] else ts((r["sum"] / r["count"]).to_integral_value())
+        rows.append((c, r["count"], mean, ts(r["min"]), *[ts(x) for x in qs[c]], ts(r["max"])))
+    return num, spark.createDataFrame(rows, TEMPORAL_PROFILE_SCHEMA)
+
+
 def summary_report(facts: DataFrame) -> DataFrame:
     """Profile of every stored column plus per-indicator statistics, as one
     table. Statistic cells are text, as their types differ by column kind;
@@ -137,9 +170,8 @@ def summary_report(facts: DataFrame) -> DataFrame:
     def text(c):
         return s(c).cast("string")
 
-    num = describe_numeric(facts, [c for c in numeric_columns(facts)])
+    num, tmp = _numeric_and_temporal(facts, numeric_columns(facts), timestamp_columns(facts))
     cat = describe_categorical(facts)
-    tmp = describe_temporal(facts)
     ind = indicator_stats(facts)
     stat_cols = ["count", "unique_count", "top", "freq", "mean", "std", "min", "p25", "p50",
                  "p75", "max", "sum"]

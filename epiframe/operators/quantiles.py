@@ -70,7 +70,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs=(0.25, 0.5, 0.75),
 
     Quantiles are linearly interpolated at (n-1)*q over the group's values,
     ignoring NULL and NaN. `extra_aggs` ({name: Column}) are aggregated in
-    the first pass, over the same rows, and returned per group.
+    the first pass, over the same rows (the group column is named `g` and
+    the value `v` there), and returned per group.
     """
     spark = df.sparkSession
     extra_aggs = extra_aggs or {}

@@ -77,3 +77,16 @@ def test_exact_quantiles_with_a_small_budget(spark):
             lo = int(pos)
             want = xs[lo] + (xs[min(lo + 1, n - 1)] - xs[lo]) * (pos - lo)
             assert abs(x - want) < 1e-9
+
+
+def test_summary_matches_the_separate_profiles(spark, sf001):
+    facts = spark.read.parquet(f"{sf001}/indicator_facts.parquet")
+    rows = {(r.section, r.column_name): r for r in P.PR.summary_report(facts).collect()}
+    for r in P.PR.describe_numeric(facts).collect():
+        got = rows[("numeric", r.column_name)]
+        assert int(got["count"]) == r["count"]
+        for k in ("p25", "p50", "p75", "min", "max"):
+            assert (got[k] is None and r[k] is None) or abs(float(got[k]) - r[k]) <= 1e-9 * max(1, abs(r[k]))
+    for r in P.PR.describe_temporal(facts).collect():
+        got = rows[("temporal", r.column_name)]
+        assert int(got["count"]) == r["count"]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.functions.geo import haversine_km
 from epiframe.functions.numeric import round_half_away
 from epiframe.operators.joins import bounded_broadcast
 

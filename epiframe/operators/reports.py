@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.defaults import (FEMALE_CASES, FULLY_VACCINATED, GENDER_INDICATORS, MALE_CASES,
-                               REPORT_INDICATORS)
+from epiframe.defaults import FULLY_VACCINATED, GENDER_INDICATORS, REPORT_INDICATORS
 from epiframe.functions.dates import parse_day, parse_day_or_fail
 from epiframe.functions.labels import indicator_label, thousands_label
 from epiframe.functions.numeric import nan_to_null

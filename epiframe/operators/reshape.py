@@ -10,7 +10,6 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from epiframe.defaults import ID_COLUMNS, REQUIRED_COLUMNS
 from epiframe.functions.numeric import coerce_numeric

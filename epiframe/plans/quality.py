@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import quality as Q
-from epiframe.plans.sql_parts import day, key, nan_null
+from epiframe.plans.sql_parts import day, key
 from epiframe.sources.tables import read_named, write_table
 from epiframe.sources.wide import WIDE_SCHEMA
 from epiframe.sources.workspace import fresh_dir

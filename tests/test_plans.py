@@ -21,3 +21,15 @@ def test_no_python_evaluation_anywhere(spark, sf001):
                 profile.indicator_stats, profile.describe_categorical):
         plan = _plan(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_default_reshape_pre_aggregates_before_its_one_exchange(spark, sf001):
+    from epiframe.operators.reshape import wide_to_long
+    from epiframe.sources.wide import read_wide
+    df = wide_to_long(read_wide(spark, f"{sf001}/observations_wide.parquet"))
+    plan = _plan(df)
+    assert plan.count("Exchange") == 1
+    lines = [ln.strip() for ln in plan.splitlines()]
+    below = lines[[i for i, ln in enumerate(lines) if "Exchange" in ln][0] + 1:]
+    assert any("HashAggregate" in ln for ln in below)
+    assert any("Generate" in ln for ln in below)

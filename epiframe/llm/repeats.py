@@ -11,7 +11,7 @@
    by one until the next sample. Streaming over the text so gives its matching
    statistics, and positions that match `length` bytes or more are marked.
 3. Names with very many different stretches would fill one index. Their
-   strings are compared one by one through their hashes instead.
+   strings are spread over the cluster and grouped by their text instead.
 """
 
 from __future__ import annotations
@@ -54,9 +54,12 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def stretches(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """(name, start, count, whole): neighbouring strings whose smallest gram is the same one."""
+    """Neighbouring strings whose smallest gram is the same one: (name, start, count, lead, whole).
+
+    `lead` is how far the gram lies behind the start, `whole` a hash of the stretch's text.
+    """
     if len(text) < length:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     sums, inverse = _prefix_sums(np.frombuffer(text, np.uint8))
     hashes = _mixed((sums[gram:] - sums[:-gram]) * inverse[:len(sums) - gram])
     # The upper half of each hash above its position: the minimum tells which gram it is, the first of equals.
@@ -69,9 +72,9 @@ def stretches(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.n
         smallest = np.minimum(smallest[:span - grams], smallest[grams - span:])
     start = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
     count = np.diff(np.append(start, len(smallest)))
-    name = hashes[smallest[start] & np.uint64(0xFFFFFFFF)]
+    at = (smallest[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     whole = _mixed((sums[start + count + length - 1] - sums[start]) * inverse[start] + count.astype(np.uint64))
-    return name.view(np.int64), start, count, whole.view(np.int64)
+    return hashes[at].view(np.int64), start, count, at - start, whole.view(np.int64)
 
 
 def matching_statistics(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,18 +129,18 @@ def _names(docs: DataFrame, length: int) -> DataFrame:
                 columns = [np.concatenate(x) for x in zip(*rows)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0]), pa.array(np.repeat(doc_ids, [len(x[0]) for x in rows]), pa.int64()),
-                     *(pa.array(x, pa.int64()) for x in columns[1:])], ["name", "doc_id", "start", "count", "whole"])
+                     *(pa.array(x, pa.int64()) for x in columns[1:])], ["name", "doc_id", "start", "count", "lead", "whole"])
 
     return docs.where("doc_id is not null").mapInArrow(
-        scan, "name bigint, doc_id bigint, start bigint, count bigint, whole bigint")
+        scan, "name bigint, doc_id bigint, start bigint, count bigint, lead bigint, whole bigint")
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The texts of the stretches (name, doc_id, start, count, crowded)."""
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "count", "crowded")).alias("of"))
+    """The texts of the stretches (name, doc_id, start, count, lead, crowded)."""
+    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "count", "lead", "crowded")).alias("of"))
     cut = F.substring(F.col("text"), (F.col("start") + 1).cast("int"), (F.col("count") + length - 1).cast("int"))
     return docs.join(lists, "doc_id").select("doc_id", "text", F.inline("of")).select(
-        "name", "doc_id", "start", "count", "crowded", cut.alias("part"))
+        "name", "doc_id", "start", "count", "lead", "crowded", cut.alias("part"))
 
 
 def _index(found, length: int):
@@ -167,13 +170,27 @@ def _index(found, length: int):
 
 
 def _compared(crowded: DataFrame, length: int) -> DataFrame:
-    """Marked positions among stretches of crowded names: their strings by hash."""
-    at = F.explode(F.sequence(F.lit(0), (F.col("count") - 1).cast("int"))).alias("at")
-    string = F.substring(F.col("part"), F.col("at") + 1, F.lit(length))
-    strings = stored(crowded.select("doc_id", "start", "part", at).select(
-        "doc_id", (F.col("start") + F.col("at")).alias("start"), F.unhex(F.md5(string)).alias("string")), "strings")
-    twice = stored(strings.groupBy("string").count().where("count > 1").drop("count"), "repeated-strings")
-    return strings.join(twice, "string", "left_semi").select("doc_id", "start", F.lit(1).cast("long").alias("count"))
+    """Marked positions among stretches of crowded names, found by grouping their texts.
+
+    Stretches are cut at fixed distances from the gram that names them, so
+    equal strings are cut alike: first into 16 strings each, then, where the
+    pieces aren't equal as a whole, into single strings.
+    """
+    marked = []
+    for step in (16, 1):
+        block = F.explode(F.sequence(F.floor((F.col("lead") - F.col("count") + 1) / step), F.floor(F.col("lead") / step)))
+        low = F.greatest(F.lit(0), F.col("lead") - F.col("block") * step - (step - 1))
+        high = F.least(F.col("count") - 1, F.col("lead") - F.col("block") * step)
+        pieces = stored(crowded.withColumn("block", block).withColumns({"low": low, "high": high}).select(
+            "doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("high") - F.col("low") + 1).alias("count"),
+            (F.col("lead") - F.col("low")).alias("lead"), F.substring(
+                "part", (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low") + length).cast("int")).alias("part")),
+            "pieces")
+        groups = stored(pieces.groupBy("part").agg(
+            F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "count", "lead")).alias("one")), "distinct-pieces")
+        marked.append(pieces.join(groups.where("n > 1").select("part"), "part", "left_semi").select("doc_id", "start", "count"))
+        crowded = groups.select("one.*", "part")
+    return marked[0].unionByName(marked[1])
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, most_stretches: int = MOST_STRETCHES) -> DataFrame:
@@ -185,7 +202,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, most_stretches: int
     repeated = stored(everything.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "names")
     candidates = stored(everything.join(repeated, "name", "left_semi"), "candidates")
     groups = stored(candidates.groupBy("name", "whole", "count").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first")), "distinct-stretches")
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "lead")).alias("first")), "distinct-stretches")
     equal = candidates.join(groups.where("n > 1").select("name", "whole", "count"), ["name", "whole", "count"], "left_semi")
     # A name with a single stretch text is settled; the others are compared with one copy of each text.
     names = groups.groupBy("name").agg(F.count("*").alias("texts")).where("texts > 1").select(

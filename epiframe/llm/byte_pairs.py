@@ -21,6 +21,11 @@ _UNITS = re.compile(rf"[{_SPACE}]*(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[{_S
 MAX_CACHED_UNITS = 1_000_000
 MAX_CACHED_LENGTH = 60
 
+# Byte-level vocabularies write printable bytes as themselves and the others as letters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+_SPACE_LETTER = chr(_LETTERS[32])
+
 _encoders: dict[str, "UnitEncoder"] = {}
 
 
@@ -36,11 +41,17 @@ class UnitEncoder:
         self._known: dict[str, bytes] = {}
 
     def _learn(self, units: set[str]) -> None:
-        new = list(units)
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
+        known, merge, rest = self._known, self._tokenizer.model.tokenize, []
+        for unit in units:
+            if unit[0] == " " and unit[1:].isalpha():  # a single word, which needs no further splitting
+                word = _SPACE_LETTER + unit[1:] if unit.isascii() else unit.encode().decode("latin-1").translate(_LETTERS)
+                known[unit] = array("I", [token.id for token in merge(word)]).tobytes()
+            else:
+                rest.append(unit)
+        for at in range(0, len(rest), 20_000):
+            part = rest[at:at + 20_000]
             for unit, encoding in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[unit] = array("I", encoding.ids).tobytes()
+                known[unit] = array("I", encoding.ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """One value per text; a null text counts as empty."""

@@ -38,6 +38,7 @@ class UnitEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text here
+        self.size = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
 
     def _learn(self, units: set[str]) -> None:

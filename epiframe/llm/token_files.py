@@ -48,7 +48,7 @@ def decode_values(control: bytes, data: bytes, count: int) -> np.ndarray:
     return (raw[at] | raw[at + 1] << 8 | raw[at + 2] << 16 | raw[at + 3] << 24) & MASKS[lengths]
 
 
-def _tokenized(docs: DataFrame, path: str, end_id: int) -> DataFrame:
+def _tokenized(docs: DataFrame, path: str, end_id: int, kind: str) -> DataFrame:
     end = int(end_id).to_bytes(4, "little")
 
     def tokenize(batches: Iterator) -> Iterator:
@@ -58,14 +58,14 @@ def _tokenized(docs: DataFrame, path: str, end_id: int) -> DataFrame:
         for batch in batches:
             doc_ids, texts = batch.columns[0], batch.columns[1].to_pylist()
             for low, high in slices(texts):
-                ids = [x + end for x in encode(texts[low:high])]
+                ids = [np.frombuffer(x + end, "<u4").astype(kind).tobytes() for x in encode(texts[low:high])]
                 yield pa.RecordBatch.from_arrays([doc_ids[low:high], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     rows = docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")
     return rows.mapInArrow(tokenize, "doc_id bigint, ids binary")
 
 
-def _uses(tokens: DataFrame) -> DataFrame:
+def _uses(tokens: DataFrame, kind: str) -> DataFrame:
     """How often each id occurs in the corpus."""
 
     def count(batches: Iterator) -> Iterator:
@@ -74,7 +74,7 @@ def _uses(tokens: DataFrame) -> DataFrame:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.columns[0]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                found = np.bincount(np.frombuffer(ids.as_buffer(), kind))
                 if len(found) > len(total):
                     total = np.pad(total, (0, len(found) - len(total)))
                 total[:len(found)] += found
@@ -94,8 +94,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     """
     spark = docs.sparkSession
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = stored(_tokenized(docs, tokenizer_path, end_id), "token-ids")
-    ranks = sorted(((row.id, row.uses) for row in _uses(tokens).collect()), key=lambda x: (-x[1], x[0]))
+    kind = "<u2" if max(encoder(tokenizer_path).size, end_id) < 2 ** 16 else "<u4"  # of the ids kept in between
+    tokens = stored(_tokenized(docs, tokenizer_path, end_id, kind), "token-ids")
+    ranks = sorted(((row.id, row.uses) for row in _uses(tokens, kind).collect()), key=lambda x: (-x[1], x[0]))
     spark.createDataFrame([(rank, *x) for rank, x in enumerate(ranks)], "rank int, id bigint, uses bigint") \
         .coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max((id_ for id_, _ in ranks), default=0) + 1, dtype="<u4")
@@ -110,7 +111,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.columns[0].to_pylist(), batch.columns[1]):
-                values = shared.value[np.frombuffer(ids.as_buffer(), "<u4")]
+                values = shared.value[np.frombuffer(ids.as_buffer(), kind)]
                 rows.append((shard, doc_id, start, len(values), *encode_values(values)))
                 start += len(values)
             types = [pa.int32(), *[pa.int64()] * 3, pa.binary(), pa.binary()]

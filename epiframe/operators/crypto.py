@@ -27,6 +27,11 @@ def _with_key(df: DataFrame, keyring: DataFrame, key_id_col: str, key_alias: str
     return df.join(keys, F.col(key_id_col).eqNullSafe(F.col("_kid")), "left").drop("_kid")
 
 
+def _required(key: str, key_id: Column) -> Column:
+    """The key's bytes; a key that the keyring lacks fails the job, since its text would be lost."""
+    return F.coalesce(F.col(key), F.raise_error(F.concat(F.lit("key not in the keyring: "), key_id)))
+
+
 def encrypt_column(df: DataFrame, keyring: DataFrame, predicate: Column,
                    column: str = "sensitive_data", out: str = "sensitive_enc",
                    key_id: str | None = None) -> DataFrame:
@@ -40,7 +45,7 @@ def encrypt_column(df: DataFrame, keyring: DataFrame, predicate: Column,
     hit = F.coalesce(predicate, F.lit(False)) & F.col(column).isNotNull()
     tagged = df.withColumn("key_id", F.when(hit, F.lit(kid)))
     keyed = _with_key(tagged, keyring, "key_id", "_key")
-    enc = F.aes_encrypt(F.encode(F.col(column), "UTF-8"), F.col("_key"), F.lit("GCM"))
+    enc = F.aes_encrypt(F.encode(F.col(column), "UTF-8"), _required("_key", F.col("key_id")), F.lit("GCM"))
     return (keyed.withColumns({
         out: F.when(F.col("key_id").isNotNull(), enc),
         column: F.when(F.col("key_id").isNull(), F.col(column)),
@@ -73,8 +78,8 @@ def rotate_key(df: DataFrame, keyring: DataFrame, old_key_id: str,
     tagged = keyed.withColumn("_new_id", F.when(hit, F.lit(new)))
     keys = bounded_broadcast(keyring.select(F.col("key_id").alias("_nid"), F.col("key").alias("_new")))
     j = tagged.join(keys, F.col("_new_id").eqNullSafe(F.col("_nid")), "left")
-    plain = F.aes_decrypt(F.col(enc), F.col("_old"), F.lit("GCM"))
+    plain = F.aes_decrypt(F.col(enc), _required("_old", F.col("key_id")), F.lit("GCM"))
     return (j.withColumns({
-        enc: F.when(hit, F.aes_encrypt(plain, F.col("_new"), F.lit("GCM"))).otherwise(F.col(enc)),
+        enc: F.when(hit, F.aes_encrypt(plain, _required("_new", F.lit(new)), F.lit("GCM"))).otherwise(F.col(enc)),
         "key_id": F.when(hit, F.lit(new)).otherwise(F.col("key_id")),
     }).select(*df.columns))

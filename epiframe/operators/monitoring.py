@@ -57,14 +57,15 @@ def denied_alerts(events: DataFrame, window: str = "1 hour", threshold: int = 3,
     once. With `watermark`, state is bounded: events later than the watermark
     are dropped, and in append mode a window is emitted once it closes.
     """
-    denied = events.where(F.col("outcome") == "denied").select(
-        "event_id", F.col("ts").cast("timestamp").alias("ts"), "user_id")
+    denied = F.col("outcome") == "denied"
+    seen = events.select("event_id", F.col("ts").cast("timestamp").alias("ts"), "user_id", "outcome")
     if watermark is not None:
-        denied = denied.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["event_id"])
+        # Allowed events stay in the stream: they too move the watermark that closes windows.
+        seen = seen.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["event_id"])
     else:
-        denied = denied.dropDuplicates(["event_id"])
-    counts = (denied.groupBy(F.window("ts", window).alias("w"), "user_id")
-              .agg(F.count(F.lit(1)).alias("denials")))
+        seen = seen.where(denied).dropDuplicates(["event_id"])
+    counts = (seen.groupBy(F.window("ts", window).alias("w"), "user_id")
+              .agg(F.count_if(denied).alias("denials")))
     return (counts.where(F.col("denials") >= threshold)
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "user_id", "denials"))

@@ -65,7 +65,7 @@ def _value_at(vals, lo, hi, rank):
 
 def exact_quantiles(df: DataFrame, group: str, value: str, qs=(0.25, 0.5, 0.75),
                     extra_aggs: dict | None = None, grid: int = 1024, accuracy: int = 10000,
-                    max_bracket: int = 200_000, max_total: int = 1_000_000, max_rounds: int = 12):
+                    max_bracket: int = 200_000, max_total: int = 1_000_000):
     """({group value: [quantile per q]}, {group value: Row of extra_aggs}).
 
     Quantiles are linearly interpolated at (n-1)*q over the group's values,
@@ -100,7 +100,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs=(0.25, 0.5, 0.75),
                         result[(r.g, k)] = lo
                     state[(r.g, k)] = (lo, hi, size)
     vdata = data.where(present).select("g", "v")
-    for _ in range(max_rounds):
+    while True:
         pending = {t: s for t, s in state.items() if t not in result}
         if not pending:
             break
@@ -130,12 +130,15 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs=(0.25, 0.5, 0.75),
         bounds = F.broadcast(spark.createDataFrame(rows, T.StructType(fields)))
         j = vdata.join(bounds, "g")
         v = F.col("v")
-        inb, below, sketch = [], [], []
+        inb, below, sketch, ends = [], [], [], []
         for s in range(width):
             lo, hi, on, col = (F.col(f"_lo{s}"), F.col(f"_hi{s}"), F.col(f"_on{s}"), F.col(f"_c{s}"))
             inb.append(on & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi)))
             below.append(F.sum((on & lo.isNotNull() & (v < lo)).cast("long")).alias(f"below{s}"))
-            sketch.append((s, inb[-1] & ~col))
+            # Only values between the two ends: a bracket always shrinks, however many rows tie at its ends.
+            inner = (lo.isNull() | (v > lo)) & (hi.isNull() | (v < hi))
+            sketch.append((s, on & inner & ~col))
+            ends += [F.count_if(inb[-1] & (v == lo)).alias(f"atlo{s}"), F.count_if(inb[-1] & (v == hi)).alias(f"athi{s}")]
         any_sketch = any(not c for gs in slots.values() for (_, c, _) in gs.values())
         in_collect = functools.reduce(lambda a, b: a | b,
                                       [b & F.col(f"_c{s}") for s, b in enumerate(inb)])
@@ -144,13 +147,15 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs=(0.25, 0.5, 0.75),
         # value inside a collecting bracket (NULL key for all other rows), and
         # per slot the count of values below the bracket and inside it.
         parts = (j.groupBy("g", collect_key.alias("_key"))
-                 .agg(F.count(F.lit(1)).alias("_m"), *below,
+                 .agg(F.count(F.lit(1)).alias("_m"), *below, *ends,
                       *[F.sum(b.cast("long")).alias(f"cnt{s}") for s, b in enumerate(inb)]))
         totals = {}
         values = {}
         for r in parts.collect():
-            t = totals.setdefault(r.g, [0] * (2 * width))
+            t = totals.setdefault(r.g, [0] * (4 * width))
             for s in range(width):
+                t[2 * width + s] += r[f"atlo{s}"]
+                t[3 * width + s] += r[f"athi{s}"]
                 t[s] += r[f"below{s}"] or 0
                 t[width + s] += r[f"cnt{s}"] or 0
             if r["_key"] is not None:
@@ -161,26 +166,25 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs=(0.25, 0.5, 0.75),
                 F.percentile_approx(F.when(c, v), pcts, accuracy).alias(f"sk{s}")
                 for s, c in sketch]).collect()}
         for g, gs in slots.items():
-            t = totals.get(g, [0] * (2 * width))
+            t = totals.get(g, [0] * (4 * width))
             vals = sorted(values.get(g, []))
             for (lo, hi), (s, collect, ks) in gs.items():
-                below_n, cnt = t[s], t[width + s]
+                below_n, cnt, at_lo, at_hi = t[s::width]
                 for k in ks:
                     rank = k - below_n
                     if cnt == 0 or not 0 <= rank < cnt:
                         state[(g, k)] = (None, None, counts[g])
-                    elif lo is not None and lo == hi:
+                    elif rank < at_lo:
                         result[(g, k)] = lo
+                    elif rank >= cnt - at_hi:
+                        result[(g, k)] = hi
                     elif collect:
                         result[(g, k)] = _value_at(vals, lo, hi, rank)
                     else:
-                        nlo, nhi, size = _narrow(sk[g][f"sk{s}"], rank, cnt, eps, grid)
+                        nlo, nhi, size = _narrow(sk[g][f"sk{s}"], rank - at_lo, cnt - at_lo - at_hi, eps, grid)
                         if nlo is not None and nlo == nhi:
                             result[(g, k)] = nlo
                         state[(g, k)] = (nlo, nhi, size)
-    missing = [t for t in state if t not in result]
-    if missing:
-        raise RuntimeError(f"quantile selection did not converge for {missing[:5]}")
     out = {}
     for g, n in counts.items():
         if not n:

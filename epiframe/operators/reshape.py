@@ -62,7 +62,8 @@ def wide_to_long(df: DataFrame, ids=ID_COLUMNS, measures=None,
                  key_column: str = "location_key", layout: str = "cells") -> DataFrame:
     """Validate, normalize the key, unpivot, coerce and deduplicate.
 
-    Output columns: the four id columns, `indicator` and `value` (double).
+    A missing key or date column is warned about and left NULL; missing
+    coordinates fail. Output columns: the four id columns, `indicator` and `value` (double).
     Repeated rows are removed over all six columns with NULL equal to NULL, so
     rows that differ only in raw key spelling or in junk text collapse.
 
@@ -79,7 +80,9 @@ def wide_to_long(df: DataFrame, ids=ID_COLUMNS, measures=None,
     missing = [c for c in ("latitude", "longitude") if c not in df.columns]
     if missing:
         raise ValueError(f"wide extract lacks coordinate columns {missing}")
-    if key_column in df.columns:
+    absent = [c for c in ids if c not in df.columns]
+    df = df.withColumns({c: F.lit(None).cast("string") for c in absent})
+    if key_column not in absent:
         df = df.withColumn(key_column, normalize_key(_q(key_column)))
     if layout == "ids":
         df = df.repartition(*[_q(c) for c in ids])

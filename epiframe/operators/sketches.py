@@ -27,11 +27,11 @@ def approx_quantiles(facts: DataFrame, qs=(0.25, 0.5, 0.75), accuracy: int = 100
     return out.select("indicator", "value_count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_distinct_locations(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_locations(facts: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per day: approximate number of distinct canonical locations."""
     f = facts.select(parse_day(F.col("date")).alias("date"),
                      normalize_key(F.col("location_key")).alias("loc"))
-    return f.groupBy("date").agg(F.approx_count_distinct("loc", rsd).alias("approx_locations"))
+    return f.groupBy("date").agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("loc", lg_k)), F.lit(0)).alias("approx_locations"))
 
 
 def frequent_locations(facts: DataFrame, n: int = 10) -> DataFrame:

@@ -30,7 +30,7 @@ def daily_country_totals(enriched: DataFrame, indicators=GENDER_INDICATORS,
     """Per matched country and day: total positive value of the indicators,
     with x = days since `epoch`."""
     base = enriched.where((F.col("value") > 0) & F.col("country").isNotNull()
-                          & F.col("indicator").isin(*indicators))
+                          & F.col("date").isNotNull() & F.col("indicator").isin(*indicators))
     t = base.groupBy("country", "date").agg(F.sum("value").alias("total"))
     return t.withColumn("x", F.datediff(F.col("date"), F.lit(epoch)).cast("double"))
 

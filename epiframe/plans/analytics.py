@@ -18,7 +18,7 @@ SELECT count(*) AS countries,
 
 CASE_TREND_FIT_SQL = f"""WITH {ENRICHED_CTE},
 t AS (SELECT country, date, sum(value) AS total, CAST(date - DATE '2023-01-01' AS DOUBLE) AS x
-      FROM enriched WHERE value > 0 AND country IS NOT NULL
+      FROM enriched WHERE value > 0 AND country IS NOT NULL AND date IS NOT NULL
         AND indicator IN ('cumulative_confirmed_female', 'cumulative_confirmed_male')
       GROUP BY country, date)
 SELECT country, count(*) AS points,

@@ -8,6 +8,7 @@ overwriting a path that the same plan reads deletes the input first.
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -68,7 +69,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def _norm(path: str) -> str:
-    p = path.rstrip("/")
+    p = unquote(path).rstrip("/")
     for prefix in ("file://", "file:"):
         if p.startswith(prefix):
             p = p[len(prefix):]
@@ -90,10 +91,17 @@ def overlaps(dest: str, sources) -> bool:
     return False
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and full folder, as Spark names input files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toUri().toString()
+
+
 def check_destination(df: DataFrame, dest: str, extra_sources=()) -> None:
     """Refuse to write `df` to `dest` when the destination overlaps its inputs."""
-    sources = input_paths(df) + [str(s) for s in extra_sources]
-    if overlaps(dest, sources):
+    spark = df.sparkSession
+    sources = input_paths(df) + [qualified(spark, str(s)) for s in extra_sources]
+    if overlaps(qualified(spark, dest), sources):
         raise ValueError(f"destination {dest} overlaps an input of the plan; write to a new path")
 
 

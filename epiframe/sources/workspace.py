@@ -2,9 +2,9 @@
 logs they create.
 
 It is the folder that the cluster names in `spark.checkpoint.dir` (or the
-SparkContext's checkpoint directory). Where neither is set, a `_work` folder
-under the session's warehouse directory is used and registered as the
-checkpoint directory. Every run takes a fresh, uniquely named sub-folder, so
+SparkContext's checkpoint directory). Where neither is set, a local session
+uses a `_work` folder under its warehouse directory; a cluster fails, because
+its machines would each write to their own disk. Every run takes a fresh, uniquely named sub-folder, so
 concurrent runs never share output.
 """
 
@@ -21,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_work"
         spark.sparkContext.setCheckpointDir(root)

@@ -22,7 +22,7 @@ def test_alert_stream_emits_closed_windows_once(spark):
     _drop(spark, first, f"{run}/in/a")
     q = A.start_denied_alerts(A.access_stream(spark, f"{run}/in/*"), f"{run}/alerts", f"{run}/ckpt")
     q.awaitTermination()
-    later = [(20, t + 150 * m, "u3", "load", "denied", "file")]
+    later = [(20, t + 150 * m, "u3", "load", "ok", "file")]  # an allowed event closes the window
     _drop(spark, later, f"{run}/in/b")
     q = A.start_denied_alerts(A.access_stream(spark, f"{run}/in/*"), f"{run}/alerts", f"{run}/ckpt")
     q.awaitTermination()

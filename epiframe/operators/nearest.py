@@ -1,18 +1,19 @@
 """Exact nearest-city search without a cross join.
 
-Cities are bucketed into latitude bands. Each point first looks only at the
-cities of the bands within `r` of its own band (an equi-join on band id);
-its best candidate is final when it is closer than any city outside those
-bands can be, since a great-circle distance is at least the latitude gap.
-Points not settled after the ring sizes in `rings` (no candidate yet, or a
-candidate not provably nearest) take one last pass over every band, which is
-exact for the few points left. Points with a latitude outside [-90, 90] go
-straight to that pass, as the latitude bound does not hold for them.
+Points and cities are placed on the unit sphere in three dimensions and
+grouped into cubes, so the date line and the poles need no special care. The
+straight line between two places grows with their great-circle distance, and
+the formula holds for coordinates outside the usual ranges as well.
+
+Each point looks only at the cities of its own cube and the 26 around it.
+Its best city is final when it is closer than one cube side, as every other
+city is farther than that. Points without such a city look again with cubes
+of four times the side, until the cubes cover the sphere.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,55 +22,52 @@ from epiframe.functions.geo import EARTH_RADIUS_KM, haversine_km
 from epiframe.operators.joins import bounded_broadcast
 from epiframe.sources.workspace import shared_root
 
+# Cube sides on the unit sphere; the first is about 64 km, the last covers it.
+SIDES = (0.01, 0.04, 0.16, 0.64, 2.0)
+
+
+def _cube(lat: str, lng: str, side: float) -> list:
+    """The three cube numbers of a place given in degrees."""
+    phi, lam = F.radians(lat), F.radians(lng)
+    return [F.floor(v / side) for v in (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))]
+
 
-def _best(cand: DataFrame) -> DataFrame:
-    d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lng"))
-    return (cand.withColumn("_d", d).groupBy("latitude", "longitude", "_pband", "_r")
-            .agg(F.min(F.struct(F.col("_d").alias("d"), "city_id", "country")).alias("_b")))
+def nearby_pairs(points: DataFrame, cities: DataFrame, side: float) -> DataFrame:
+    """Every point with the cities of its cube and the cubes around it; a point
+    without any has one row with NULL city columns."""
+    x, y, z = _cube("latitude", "longitude", side)
+    cx, cy, cz = _cube("lat", "lng", side)
+    step = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    around = (cities.withColumns({"_x": cx, "_y": cy, "_z": cz})
+              .withColumn("_dx", F.explode(step)).withColumn("_dy", F.explode(step))
+              .withColumn("_dz", F.explode(step))
+              .select("city_id", "country", "lat", "lng", (F.col("_x") + F.col("_dx")).alias("_x"),
+                      (F.col("_y") + F.col("_dy")).alias("_y"), (F.col("_z") + F.col("_dz")).alias("_z")))
+    return points.withColumns({"_x": x, "_y": y, "_z": z}).join(bounded_broadcast(around), ["_x", "_y", "_z"], "left")
 
 
-def nearest_city_search(points: DataFrame, cities: DataFrame, max_km: float = 25.0,
-                        cell_deg: float | None = None, rings=(1, 4, 16)) -> DataFrame:
+def nearest_city_search(points: DataFrame, cities: DataFrame, max_km: float = 25.0, sides=SIDES) -> DataFrame:
+    """One row per distinct point: the distance to its nearest city, and that
+    city (ties: smallest id) unless it is farther than `max_km`. Without any
+    city the distance is NULL."""
     shared_root(points.sparkSession)  # checkpoints below go to the shared folder
-    cell = float(cell_deg or 1.0)
-    top_band = int(math.floor(180.0 / cell))
-    pts = (points.select("latitude", "longitude")
-           .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).distinct())
-    c = (cities.select("city_id", "country", "lat", "lng")
-         .where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-         .withColumn("band", F.floor((F.col("lat") + 90.0) / cell).cast("int")))
-    c = bounded_broadcast(c)
-    in_range = F.col("latitude").between(-90.0, 90.0)
-    band = F.floor((F.col("latitude") + 90.0) / cell).cast("int")
-    residue = pts.where(in_range).withColumn("_pband", band)
+    left = points.select("latitude", "longitude").dropna().distinct()
+    cities = cities.select("city_id", "country", "lat", "lng").dropna(subset=["lat", "lng"])
+    km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lng"))
     settled = []
-    for r in rings:
-        cand = residue.select("latitude", "longitude", "_pband", F.lit(r).alias("_r"),
-                              F.explode(F.sequence(F.col("_pband") - r, F.col("_pband") + r)).alias("band"))
-        best = _best(cand.join(c, "band"))
-        lo_edge = (F.col("_pband") - r) * cell - 90.0
-        hi_edge = (F.col("_pband") + r + 1) * cell - 90.0
-        inf = F.lit(float("inf"))
-        gap = F.least(F.when(F.col("_pband") - r <= 0, inf).otherwise(F.col("latitude") - lo_edge),
-                      F.when(F.col("_pband") + r >= top_band, inf).otherwise(hi_edge - F.col("latitude")))
-        bound = F.lit(EARTH_RADIUS_KM) * F.radians(gap)
-        # Materialize each ring once (in the shared checkpoint folder), so
-        # later rings and the final union do not recompute earlier ones.
-        ring = best.withColumn("_ok", F.col("_b.d") < bound).checkpoint()
-        ok = ring.where("_ok").select("latitude", "longitude", "_b")
-        settled.append(ok)
-        residue = residue.join(ok.select("latitude", "longitude"), ["latitude", "longitude"],
-                               "left_anti").checkpoint()
-    rest = residue.select("latitude", "longitude").unionByName(
-        pts.where(~in_range).select("latitude", "longitude"))
-    everything = rest.select("latitude", "longitude", F.lit(-1).alias("_pband"), F.lit(-1).alias("_r"),
-                             F.explode(F.sequence(F.lit(0), F.lit(top_band))).alias("band"))
-    last = _best(everything.join(c, "band")).select("latitude", "longitude", "_b")
-    allbest = last
-    for s in settled:
-        allbest = allbest.unionByName(s)
-    far = F.col("_b.d") > F.lit(max_km)
-    return allbest.select("latitude", "longitude",
-                          F.when(~far, F.col("_b.city_id")).alias("city_id"),
-                          F.when(~far, F.col("_b.country")).alias("country"),
-                          F.col("_b.d").alias("distance_km"))
+    for side in sides:
+        city = F.when(F.col("city_id").isNotNull(), F.struct(km.alias("km"), "city_id", "country"))
+        best = nearby_pairs(left, cities, side).groupBy("latitude", "longitude").agg(F.min(city).alias("_best"))
+        if side == sides[-1]:
+            settled.append(best)
+            break
+        straight = 2 * F.sin(F.col("_best.km") / (2 * EARTH_RADIUS_KM))
+        best = best.withColumn("_final", F.coalesce(straight < side * (1 - 1e-9), F.lit(False))).checkpoint()
+        settled.append(best.where("_final").drop("_final"))
+        left = best.where("not _final").select("latitude", "longitude")
+        if left.isEmpty():
+            break
+    near = F.col("_best.km") <= max_km
+    return reduce(DataFrame.unionByName, settled).select(
+        "latitude", "longitude", F.when(near, F.col("_best.city_id")).alias("city_id"),
+        F.when(near, F.col("_best.country")).alias("country"), F.col("_best.km").alias("distance_km"))

@@ -22,7 +22,7 @@ from epiframe.operators.monitoring import AuditLog
 from epiframe.operators.quality import row_has_missing
 from epiframe.operators.reshape import validate_wide, wide_to_long
 from epiframe.operators.stamping import audit_columns
-from epiframe.sources.tables import read_table, write_table
+from epiframe.sources.tables import path_exists, read_table, write_table
 from epiframe.sources.wide import read_wide
 
 log = logging.getLogger(__name__)
@@ -57,6 +57,12 @@ class LoadResult:
     stages: list
     rows_with_nulls_frame: DataFrame | None = None
 
+    def validation_table(self, spark: SparkSession) -> DataFrame:
+        """One row: required columns that the extract lacks, whether any cell
+        is missing and how many rows have a missing cell."""
+        return spark.createDataFrame([(self.missing_columns, self.has_nulls, self.rows_with_nulls)],
+                                     "missing_columns array<string>, has_nulls boolean, rows_with_nulls bigint")
+
     def stage_table(self, spark: SparkSession, with_seconds: bool = True) -> DataFrame:
         fields = [T.StructField("stage", T.StringType(), False),
                   T.StructField("row_count", T.LongType(), False),
@@ -71,9 +77,12 @@ class LoadResult:
 def load_long(spark: SparkSession, long_df: DataFrame, dest: str, user_id: str = DEFAULT_USER,
               source: str = DEFAULT_SOURCE, allowed=ALLOWED_USERS, audit: AuditLog | None = None,
               load_time: dt.datetime | None = None, fmt: str = "parquet",
-              observation: Observation | None = None) -> int:
+              observation: Observation | None = None, keep_columns: bool = False) -> int:
     """Authorized overwrite of `dest` with `long_df` plus audit stamps.
 
+    All stored rows are replaced. With `keep_columns` the columns that the
+    stored table has and the load lacks stay, NULL in every row.
+
     The user is checked before anything is written; a denied user gets a
     PermissionError, no table, and a denied audit entry. Returns the number
     of rows written, taken from an observation on the write job itself.
@@ -82,6 +91,10 @@ def load_long(spark: SparkSession, long_df: DataFrame, dest: str, user_id: str =
     obs = observation or Observation("load")
     stamped = audit_columns(long_df, user_id, source, load_time).observe(
         obs, F.count(F.lit(1)).alias("rows"))
+    if keep_columns and path_exists(long_df.sparkSession, dest):
+        stored = read_table(long_df.sparkSession, dest, fmt, merge_schema=fmt == "parquet").schema
+        stamped = stamped.select("*", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                        for f in stored.fields if f.name not in stamped.columns])
     write_table(stamped, dest, mode="overwrite", fmt=fmt)
     rows = int(obs.get["rows"])
     if audit is not None:
@@ -94,8 +107,9 @@ def run_load_chain(spark: SparkSession, source_path: str, dest: str, user_id: st
                    source: str = DEFAULT_SOURCE, allowed=ALLOWED_USERS,
                    audit: AuditLog | None = None, load_time: dt.datetime | None = None,
                    source_format: str = "parquet", fmt: str = "parquet",
-                   layout: str = "cells") -> LoadResult:
-    """Extract, validate, transform and load in one write job."""
+                   layout: str = "cells", keep_columns: bool = False) -> LoadResult:
+    """Extract, validate, transform and load in one write job. The measures
+    are the extract's own columns; see `load_long` for `keep_columns`."""
     check_access(user_id, allowed, audit, "load", source)
     t0 = time.perf_counter()
     ext_obs = Observation("extract")
@@ -109,7 +123,8 @@ def run_load_chain(spark: SparkSession, source_path: str, dest: str, user_id: st
     long_df = wide_to_long(wide_obs, layout=layout).observe(tr_obs, F.count(F.lit(1)).alias("rows"))
     t2 = time.perf_counter()
     load_obs = Observation("load")
-    rows = load_long(spark, long_df, dest, user_id, source, allowed, audit, load_time, fmt, load_obs)
+    rows = load_long(spark, long_df, dest, user_id, source, allowed, audit, load_time, fmt, load_obs,
+                     keep_columns)
     t3 = time.perf_counter()
     ext = ext_obs.get
     stages = [StageMetric("extract", int(ext["rows"]), len(wide.columns), t1 - t0),

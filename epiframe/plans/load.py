@@ -71,13 +71,15 @@ def _run_full_load(spark: SparkSession, tables_dir: str, user_id: str, source: s
     audit = AuditLog(spark, audit_path or f"{run_dir}/audit_log")
     result = etl.run_load_chain(spark, table_path(tables_dir, "observations_wide"), dest,
                                 user_id, source, ALLOWED_USERS, audit, load_time)
+    write_table(result.validation_table(spark), f"{run_dir}/validation")
     return result, run_dir
 
 
 def etl_full_load(spark: SparkSession, tables_dir: str, user_id: str = DEFAULT_USER,
                   source: str = DEFAULT_SOURCE, dest: str | None = None,
                   load_time: dt.datetime | None = None) -> DataFrame:
-    """Run the whole load chain and return the stored table read back."""
+    """Run the whole load chain and return the stored table read back. The
+    validation report and the audit log are stored in the run's folder."""
     result, _ = _run_full_load(spark, tables_dir, user_id, source, dest, load_time)
     return read_table(spark, result.path)
 

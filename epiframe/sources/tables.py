@@ -97,6 +97,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toUri().toString()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at the path."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def check_destination(df: DataFrame, dest: str, extra_sources=()) -> None:
     """Refuse to write `df` to `dest` when the destination overlaps its inputs."""
     spark = df.sparkSession

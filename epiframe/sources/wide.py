@@ -1,18 +1,22 @@
 """The raw wide extract: one row per location and day, one column per indicator.
 
-It is read with a declared schema (no inference pass over the data). Text
-columns other than the key get the missing-value tokens mapped to NULL, and
-NaN doubles become NULL, so later stages see one kind of missing value.
+The columns are those of the file: names come from the Parquet footer or the
+CSV header, never from their position. Known columns get their declared type,
+columns that nobody declared are kept as they are, and no pass over the data
+infers anything. Text columns other than the key get the missing-value tokens
+mapped to NULL, and NaN doubles become NULL, so later stages see one kind of
+missing value.
 """
 
 from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from epiframe.defaults import NULL_TOKENS
 from epiframe.functions.numeric import coerce_numeric, nan_to_null
@@ -65,35 +69,54 @@ def clean_wide(df: DataFrame, key_column: str = "location_key", tokens=NULL_TOKE
     return df.select(*cols)
 
 
+def read_options(reader, fmt: str, multi_line: bool = True):
+    """Options for the files of an extract, for a batch or a stream reader.
+
+    All files must agree on their columns by name: Parquet schemas are merged,
+    and a CSV file whose header differs from the others' fails the read. With
+    `multi_line` a CSV text may hold line breaks, but each file is then read by
+    one task; deliver a large extract as many files, or switch it off.
+    """
+    if fmt == "csv":
+        return (reader.format("csv").option("header", "true").option("escape", '"')
+                .option("enforceSchema", "false").option("multiLine", str(multi_line).lower())
+                .option("mode", "FAILFAST"))
+    return reader.format(fmt).option("mergeSchema", "true")
+
+
+def typed_wide(raw: DataFrame, schema: T.StructType = WIDE_SCHEMA, tokens=NULL_TOKENS) -> DataFrame:
+    """Declared columns that `raw` has, in declared order and type, then its
+    other columns; missing values cleaned. Text that is no number becomes NULL
+    in a declared numeric column."""
+    found = {f.name: f.dataType for f in raw.schema.fields}
+    names = [f.name for f in schema.fields if f.name in found]
+    df = clean_wide(raw.select(*[f"`{n}`" for n in names + [n for n in found if n not in names]]), tokens=tokens)
+    cols = []
+    for name in df.columns:
+        c = F.col(f"`{name}`")
+        if name in names and schema[name].dataType != found[name]:
+            to = schema[name].dataType
+            c = c.cast(to) if isinstance(to, T.StringType) else coerce_numeric(c, found[name]).cast(to)
+        cols.append(c.alias(name))
+    return df.select(*cols)
+
+
 def read_wide(spark: SparkSession, path: str, fmt: str = "parquet",
               schema: T.StructType = WIDE_SCHEMA, observation: Observation | None = None,
-              tokens=NULL_TOKENS) -> DataFrame:
-    """Read a wide extract with a declared schema and clean its missing values.
-
-    `fmt` is `parquet` or `csv` (header line, doubled quotes as escapes, all
-    values read as declared). Fails with an error naming the source when it is
-    missing or unreadable. Pass an Observation to receive the row count of the
-    extract when the first action runs, without an extra pass.
+              tokens=NULL_TOKENS, multi_line: bool = True) -> DataFrame:
+    """Read a wide extract with all the columns it has and clean its missing values.
+
+    `schema` declares the types of known columns; it neither adds nor drops
+    any. `fmt` is `parquet` or `csv` (header line, doubled quotes as escapes).
+    Fails with an error naming the source when it is missing or unreadable.
+    Pass an Observation to receive the row count of the extract when the first
+    action runs, without an extra pass.
     """
     try:
-        if fmt == "csv":
-            # All fields as text first: a declared double column may hold
-            # null tokens, which the CSV parser would reject.
-            text_schema = T.StructType([T.StructField(f.name, T.StringType(), True)
-                                        for f in schema.fields])
-            raw = (spark.read.schema(text_schema).option("header", "true")
-                   .option("escape", '"').option("multiLine", "true")
-                   .option("mode", "FAILFAST").csv(path))
-        else:
-            raw = spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException as exc:
+        raw = read_options(spark.read, fmt, multi_line).load(path)
+    except (PySparkException, Py4JJavaError) as exc:
         raise FileNotFoundError(f"wide extract source unavailable: {path}: {exc}") from exc
-    df = clean_wide(raw, tokens=tokens)
-    if fmt == "csv":
-        df = df.select(*[
-            (coerce_numeric(F.col(f"`{f.name}`"), T.StringType()).cast(f.dataType)
-             if not isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")).alias(f.name)
-            for f in schema.fields])
+    df = typed_wide(raw, schema, tokens)
     if observation is not None:
         df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     log.info("wide extract %s: %d columns", path, len(df.columns))

@@ -1,60 +1,112 @@
-"""Incremental ingest: wide extract files -> long rows -> the stored table."""
+"""Incremental ingest: wide extract files -> long rows -> the stored table.
+
+The stream itself keeps no state. Each batch is compared with the stored rows
+of the days it covers, so the ingest can run without end: what it must
+remember is the stored table, not a growing state beside it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
+
+from epiframe.defaults import AUDIT_COLUMNS, DEFAULT_USER, LONG_COLUMNS
+from epiframe.operators.joins import null_safe_on
+from epiframe.operators.reshape import wide_to_long
+from epiframe.sources.tables import path_exists, read_table
+from epiframe.sources.wide import WIDE_SCHEMA, read_options, typed_wide
+from epiframe.sources.workspace import shared_root
+
+STORED_SCHEMA = ("location_key string, date string, latitude double, longitude double, indicator string, "
+                 "value double, created_at timestamp, updated_at timestamp, record_id bigint, "
+                 "commit_dt timestamp, user_id string, source string, batch_id bigint")
 
-from epiframe.defaults import AUDIT_COLUMNS, DEFAULT_USER, ID_COLUMNS, LONG_COLUMNS
-from epiframe.functions.text import normalize_key
-from epiframe.operators.reshape import unpivot_wide
-from epiframe.sources.tables import read_table
-from epiframe.sources.wide import WIDE_SCHEMA, clean_wide
+# monotonically_increasing_id() keeps the row's place in its partition below this bit.
+_PLACE_BITS = 33
 
-# record_id = batch_id * 2**47 + monotonically_increasing_id(): unique across
-# micro-batches while a batch has fewer than 2**14 partitions (the partition
-# index sits at bit 33) and the stream has fewer than 2**16 batches.
-_BATCH_SHIFT = 2 ** 47
 
+def wide_stream(spark: SparkSession, source_dir: str, schema: T.StructType = WIDE_SCHEMA, fmt: str = "parquet",
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The wide files arriving in `source_dir`, read like `read_wide` does.
 
-def long_rows_stream(spark: SparkSession, source_dir: str, schema=WIDE_SCHEMA, fmt: str = "parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming long rows of the wide files arriving in `source_dir`,
-    deduplicated across all files seen so far (the dedup state lives in the
-    checkpoint; a RocksDB state store keeps large state on disk)."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    A stream needs its columns up front. Where the extracts have other
+    columns than the declared ones, pass the schema of one that has arrived:
+    `read_wide(spark, path).schema`.
+    """
     if fmt == "csv":
-        reader = reader.option("header", "true").option("escape", '"')
+        names = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+        reader = read_options(spark.readStream, fmt).schema(names)
+    else:
+        reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    wide = clean_wide(reader.load(source_dir))
-    wide = wide.withColumn("location_key", normalize_key(F.col("location_key")))
-    return unpivot_wide(wide, ID_COLUMNS).dropDuplicates(list(LONG_COLUMNS))
+    return typed_wide(reader.load(source_dir), schema)
+
+
+def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Long rows that `stored` lacks, NULL equal to NULL. Only stored rows of
+    the days from the first to the last in `rows`, or without a day, are read."""
+    first, last = rows.agg(F.min("date"), F.max("date")).first()
+    same_days = F.col("date").isNull()
+    if first is not None:
+        same_days = same_days | F.col("date").between(first, last)
+    old = stored.where(same_days).select(*LONG_COLUMNS)
+    return rows.join(old, null_safe_on(rows, old, LONG_COLUMNS), "left_anti")
+
 
+def numbered(rows: DataFrame, first_id: int) -> DataFrame:
+    """Add `record_id`, without gaps from `first_id`.
 
-def _writer(table_path: str, user_id: str, source: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        t = F.current_timestamp()
-        stamped = batch.select(
-            *LONG_COLUMNS, t.alias("created_at"), t.alias("updated_at"),
-            (F.lit(batch_id).cast("long") * F.lit(_BATCH_SHIFT) + F.monotonically_increasing_id())
-            .alias("record_id"),
-            t.alias("commit_dt"), F.lit(user_id).alias("user_id"), F.lit(source).alias("source"))
-        # One folder per batch, overwritten on replay: a batch re-run after a
-        # failure replaces its own output instead of appending it twice.
-        stamped.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-    return write_batch
+    `rows` must be checkpointed, so that its partitions stay as they are: the
+    rows before each partition are counted first, one small row a partition.
+    """
+    placed = rows.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = placed.groupBy("_part").count().select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
+    place = F.col("_place").bitwiseAND(F.lit(2 ** _PLACE_BITS - 1))
+    return (placed.join(F.broadcast(starts), "_part")
+            .select(*rows.columns, (F.lit(first_id) + F.col("_start") + place).alias("record_id")))
+
+
+def store_batch(wide: DataFrame, batch_id: int, table_path: str, user_id: str = DEFAULT_USER,
+                source: str = "stream") -> None:
+    """Store the long rows of one batch that the table lacks.
+
+    Each batch has its own folder. A batch that runs again after a failure
+    leaves that folder out of the comparison and replaces it.
+    """
+    spark = wide.sparkSession
+    shared_root(spark)
+    rows, next_id = wide_to_long(wide).checkpoint(), 0
+    if path_exists(spark, table_path):
+        stored = spark.read.schema(STORED_SCHEMA).parquet(table_path).where(F.col("batch_id") != batch_id)
+        next_id = stored.agg(F.coalesce(F.max("record_id") + 1, F.lit(0))).first()[0]
+        rows = not_stored(rows, stored).checkpoint()
+    t = F.current_timestamp()
+    stamps = {"created_at": t, "updated_at": t, "commit_dt": t, "user_id": F.lit(user_id), "source": F.lit(source)}
+    (numbered(rows, next_id).withColumns(stamps).select(*LONG_COLUMNS, *AUDIT_COLUMNS)
+     .sortWithinPartitions("date").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
 
 
 def start_wide_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                      user_id: str = DEFAULT_USER, source: str = "stream", schema=WIDE_SCHEMA,
+                      user_id: str = DEFAULT_USER, source: str = "stream", schema: T.StructType = WIDE_SCHEMA,
                       fmt: str = "parquet", max_files_per_trigger: int | None = None,
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the ingest; returns the running query."""
-    rows = long_rows_stream(spark, source_dir, schema, fmt, max_files_per_trigger)
-    w = rows.writeStream.foreachBatch(_writer(table_path, user_id, source)) \
-        .option("checkpointLocation", checkpoint)
+    """Start the ingest; returns the running query.
+
+    Batches are cut off from their input with checkpoints in the shared
+    folder. For a stream that runs for long, start the session with
+    `spark.cleaner.referenceTracking.cleanCheckpoints=true`, so that Spark
+    removes those of finished batches.
+    """
+    def write_batch(wide: DataFrame, batch_id: int) -> None:
+        store_batch(wide, batch_id, table_path, user_id, source)
+
+    w = (wide_stream(spark, source_dir, schema, fmt, max_files_per_trigger).writeStream
+         .foreachBatch(write_batch).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()
 

@@ -7,6 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from epiframe.functions.numeric import nan_to_null
+from epiframe.sources.tables import path_exists, read_table
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType(), False),
@@ -69,3 +73,39 @@ def denied_alerts(events: DataFrame, window: str = "1 hour", threshold: int = 3,
     return (counts.where(F.col("denials") >= threshold)
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "user_id", "denials"))
+
+
+def append_stage_metrics(history_path: str, metrics: DataFrame) -> None:
+    """Append the stages of load runs to the stored history. Stages that it
+    holds already are left as they are, so appending a run again adds nothing."""
+    spark = metrics.sparkSession
+    new = metrics.dropDuplicates(["run_id", "stage"])
+    if path_exists(spark, history_path):
+        new = new.join(read_table(spark, history_path).select("run_id", "stage"), ["run_id", "stage"], "left_anti")
+    new.select(*metrics.columns).write.mode("append").parquet(history_path)
+
+
+def compare_with_previous_run(history: DataFrame) -> DataFrame:
+    """Every run's stages beside the time of the latest earlier run with the
+    same source and stage that has one.
+
+    The search runs within each day, and the last time of each day is carried
+    to the days after it. So a source that holds a large share of the runs is
+    spread over its days.
+    """
+    runs = (history.dropDuplicates(["run_id", "stage"]).withColumn("seconds", nan_to_null(F.col("seconds")))
+            .withColumn("_day", F.to_date("started_at")))
+    order = ["started_at", "run_id"]
+    earlier = Window.unboundedPreceding, -1
+    in_day = Window.partitionBy("source", "stage", "_day").orderBy(*order).rowsBetween(*earlier)
+    over_days = Window.partitionBy("_source", "_stage").orderBy("_on").rowsBetween(*earlier)
+    timed = F.when(F.col("seconds").isNotNull(), F.struct(*order, "seconds"))
+    days = (runs.groupBy(F.col("source").alias("_source"), F.col("stage").alias("_stage"), F.col("_day").alias("_on"))
+            .agg(F.max(timed).alias("_latest"))
+            .withColumn("_carried", F.last("_latest.seconds", ignorenulls=True).over(over_days)))
+    same = (F.col("source").eqNullSafe(F.col("_source")) & F.col("stage").eqNullSafe(F.col("_stage"))
+            & F.col("_day").eqNullSafe(F.col("_on")))
+    previous = F.coalesce(F.last("seconds", ignorenulls=True).over(in_day), F.col("_carried"))
+    return (runs.join(days, same, "left").withColumn("previous_seconds", previous)
+            .select("run_id", "stage", "started_at", "source", "row_count", "column_count", "seconds",
+                    "previous_seconds", F.try_divide("seconds", "previous_seconds").alias("ratio")))

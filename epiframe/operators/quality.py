@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 
 from epiframe.defaults import REQUIRED_COLUMNS
 from epiframe.functions.dates import parse_day
-from epiframe.functions.numeric import is_missing
+from epiframe.functions.numeric import coerce_numeric, is_missing
 from epiframe.functions.text import normalize_key, strip_unicode
+from epiframe.operators.reshape import measure_columns, wide_to_long
 
 
 def _q(name: str) -> Column:
@@ -128,3 +129,33 @@ def missingness(facts: DataFrame) -> DataFrame:
     return (facts.groupBy("indicator")
             .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(m).alias("missing_count"))
             .withColumn("missing_share", F.col("missing_count") / F.col("row_count")))
+
+
+def load_reconciliation(wide: DataFrame) -> DataFrame:
+    """What becomes of each measure's cells when the extract is reshaped.
+
+    One row per measure: `cells`, those `missing` as read, those `lost` because
+    their text is no number, the most frequent lost text as read (ties: the
+    smallest), and the rows and values kept after repeats are removed. Lost
+    texts are counted before the measures are, so no task sees all the cells
+    of one measure.
+    """
+    types = {f.name: f.dataType for f in wide.schema.fields}
+    measures = measure_columns(wide)
+    cells = []
+    for m in measures:
+        c = F.col(f"`{m}`")
+        cells += [F.lit(m), c.isNull(), F.when(coerce_numeric(c, types[m]).isNull(), c.cast("string"))]
+    texts = (wide.select(F.stack(F.lit(len(measures)), *cells).alias("indicator", "gone", "text"))
+             .groupBy("indicator", "text").agg(F.count(F.lit(1)).alias("n"), F.count_if("gone").alias("missing")))
+    is_lost = F.col("text").isNotNull()
+    read = texts.groupBy("indicator").agg(
+        F.sum("n").alias("cells"), F.sum("missing").alias("missing"),
+        F.sum(F.when(is_lost, F.col("n")).otherwise(0)).alias("lost"),
+        F.min(F.when(is_lost, F.struct((-F.col("n")).alias("n"), "text"))).alias("top"))
+    kept = wide_to_long(wide).groupBy("indicator").agg(F.count(F.lit(1)).alias("kept_rows"),
+                                                       F.count("value").alias("kept_values"))
+    names = wide.sparkSession.createDataFrame([(m,) for m in measures], "indicator string")
+    counts = ["cells", "missing", "lost", "kept_rows", "kept_values"]
+    return (names.join(read, "indicator", "left").join(kept, "indicator", "left").fillna(0, counts)
+            .select("indicator", *counts, F.col("top.text").alias("top_lost")))

@@ -154,3 +154,15 @@ def latest_value_per_location(facts: DataFrame) -> DataFrame:
               .agg(F.max(F.struct("day", "value", "row_count")).alias("_l")))
     return latest.select("location_key", "indicator", F.col("_l.day").alias("latest_date"),
                          F.col("_l.value").alias("value"), F.col("_l.row_count").alias("row_count"))
+
+
+def correction_impact(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Totals of positive values per matched country and report indicator in
+    two states of the enriched facts, and their difference. A country and
+    indicator found in one state only has the total 0 in the other."""
+    def totals(enriched: DataFrame, name: str) -> DataFrame:
+        return (filter_not_null(filter_positive(enriched), "country").groupBy("country", "indicator")
+                .agg(F.sum("value").alias(name)))
+    both = totals(before, "total_before").join(totals(after, "total_after"), ["country", "indicator"], "full")
+    return (both.fillna(0.0, ["total_before", "total_after"])
+            .withColumn("change", F.col("total_after") - F.col("total_before")))

@@ -89,3 +89,11 @@ def wide_to_long(df: DataFrame, ids=ID_COLUMNS, measures=None,
     elif layout != "cells":
         raise ValueError(f"unknown layout {layout!r}")
     return unpivot_wide(df, ids, measures).dropDuplicates()
+
+
+def facts_by_day(facts: DataFrame, indicators) -> DataFrame:
+    """One row per location and day and one column per indicator, from facts
+    that hold each (location_key, date, indicator) once. An absent or missing
+    value is NULL; other indicators add neither rows nor columns."""
+    cells = [F.max(F.when(F.col("indicator") == i, F.col("value"))).alias(i) for i in indicators]
+    return facts.where(F.col("indicator").isin(*indicators)).groupBy("location_key", "date").agg(*cells)

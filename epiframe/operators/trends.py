@@ -91,3 +91,30 @@ def rolling_daily_mean(facts: DataFrame, indicator: str = "new_confirmed", days:
     return daily.select("location_key", "date", "value",
                         F.avg("value").over(w).alias("rolling_mean"),
                         F.count(F.lit(1)).over(w).alias("days_in_window"))
+
+
+def lagged_correlation(facts: DataFrame, population: DataFrame, x: str = "stringency_index",
+                       y: str = "new_confirmed", max_lag: int = 28) -> DataFrame:
+    """Pearson correlation of indicator `x` with indicator `y` per 100,000
+    people some calendar days later, one row per delay from 0 to `max_lag`.
+
+    `facts` hold each (location_key, date, indicator) once, `population` one
+    value per location. Each day's `x` is sent to the days it is compared
+    with, so the join is on location and day and a large location is spread
+    over its days. NULL with fewer than two pairs or when a side never varies.
+    """
+    from epiframe.functions.dates import parse_day
+    f = facts.where(F.col("value").isNotNull() & F.col("location_key").isNotNull() & F.col("date").isNotNull())
+    f = f.select("location_key", parse_day(F.col("date")).alias("day"), "indicator", "value")
+    people = population.where(F.col("value") > 0).select("location_key", F.col("value").alias("people"))
+    lags = F.sequence(F.lit(0), F.lit(max_lag))
+    left = (f.where(F.col("indicator") == x)
+            .select("location_key", "day", F.col("value").alias("x"), F.explode(lags).alias("lag_days"))
+            .withColumn("day", F.date_add("day", F.col("lag_days"))))
+    right = (f.where(F.col("indicator") == y).join(people, "location_key")
+             .select("location_key", "day", (F.col("value") / F.col("people") * 100000.0).alias("y")))
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    found = (left.join(right, ["location_key", "day"]).groupBy("lag_days")
+             .agg(F.count(F.lit(1)).alias("pairs"), F.when(varies, F.corr("x", "y")).alias("correlation")))
+    every = facts.sparkSession.range(max_lag + 1).select(F.col("id").cast("int").alias("lag_days"))
+    return every.join(F.broadcast(found), "lag_days", "left").fillna(0, ["pairs"])

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiframe.operators import sketches as SK
 from epiframe.operators import trends as TR
+from epiframe.operators.mutations import compact_latest
+from epiframe.operators.reports import latest_value_per_location
 from epiframe.plans import reports as RP
 from epiframe.plans.sql_parts import ENRICHED_CTE, day, key, nan_null
+from epiframe.plans.tables import STORED_FACTS_DEDUP_SQL
 from epiframe.sources.tables import read_named
 
 VACCINATION_CASE_CORRELATION_SQL = f"""WITH r AS ({RP.PER_CAPITA_RATES_SQL}),
@@ -39,6 +43,18 @@ SELECT location_key, date, value,
 FROM d WINDOW w AS (PARTITION BY location_key ORDER BY date
   RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
 
+POLICY_LAG_CORRELATION_SQL = f"""WITH d AS (SELECT location_key, CAST(date AS DATE) AS day, indicator, value
+  FROM ({STORED_FACTS_DEDUP_SQL}) WHERE value IS NOT NULL AND location_key IS NOT NULL AND date IS NOT NULL),
+p AS (SELECT location_key, value AS people FROM ({RP.LATEST_VALUE_PER_LOCATION_SQL})
+      WHERE indicator = 'population' AND value > 0),
+lags AS (SELECT CAST(range AS INTEGER) AS lag_days FROM range(29)),
+pairs AS (SELECT lag_days, s.value AS x, c.value / people * 100000 AS y
+  FROM lags, d s JOIN d c ON s.location_key = c.location_key AND c.day = s.day + lag_days
+    JOIN p ON p.location_key = s.location_key
+  WHERE s.indicator = 'stringency_index' AND c.indicator = 'new_confirmed')
+SELECT lag_days, count(x) AS pairs, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM lags LEFT JOIN pairs USING (lag_days) GROUP BY lag_days"""
+
 
 def _facts(spark, tables_dir):
     return read_named(spark, tables_dir, "indicator_facts")
@@ -82,3 +98,12 @@ def case_growth_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7)
 def rolling_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily new confirmed cases per location with a 7-day trailing mean."""
     return TR.rolling_daily_mean(_facts(spark, tables_dir))
+
+
+def policy_lag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of how strict measures are with new cases per 100,000
+    people, for delays of 0 to 28 days."""
+    facts = _facts(spark, tables_dir)
+    people = latest_value_per_location(facts.where(F.col("indicator") == "population"))
+    compared = facts.where(F.col("indicator").isin("stringency_index", "new_confirmed"))
+    return TR.lagged_correlation(compact_latest(compared), people)

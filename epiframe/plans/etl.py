@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiframe.defaults import ALLOWED_USERS, AUDIT_COLUMNS, DEFAULT_SOURCE, DEFAULT_USER, LONG_COLUMNS
-from epiframe.operators.monitoring import AuditLog
+from epiframe.operators.monitoring import AuditLog, append_stage_metrics
 from epiframe.operators.quality import row_has_missing
 from epiframe.operators.reshape import validate_wide, wide_to_long
 from epiframe.operators.stamping import audit_columns
@@ -107,10 +107,14 @@ def run_load_chain(spark: SparkSession, source_path: str, dest: str, user_id: st
                    source: str = DEFAULT_SOURCE, allowed=ALLOWED_USERS,
                    audit: AuditLog | None = None, load_time: dt.datetime | None = None,
                    source_format: str = "parquet", fmt: str = "parquet",
-                   layout: str = "cells", keep_columns: bool = False) -> LoadResult:
+                   layout: str = "cells", keep_columns: bool = False,
+                   history_path: str | None = None) -> LoadResult:
     """Extract, validate, transform and load in one write job. The measures
-    are the extract's own columns; see `load_long` for `keep_columns`."""
+    are the extract's own columns; see `load_long` for `keep_columns`. The
+    run's stage metrics are appended to the history at `history_path`, with
+    the start time in microseconds as the run's id."""
     check_access(user_id, allowed, audit, "load", source)
+    started = dt.datetime.now(dt.timezone.utc)
     t0 = time.perf_counter()
     ext_obs = Observation("extract")
     wide = read_wide(spark, source_path, source_format)
@@ -130,8 +134,13 @@ def run_load_chain(spark: SparkSession, source_path: str, dest: str, user_id: st
     stages = [StageMetric("extract", int(ext["rows"]), len(wide.columns), t1 - t0),
               StageMetric("transform", int(tr_obs.get["rows"]), len(LONG_COLUMNS), t2 - t1),
               StageMetric("load", rows, len(LONG_COLUMNS) + len(AUDIT_COLUMNS), t3 - t2)]
-    return LoadResult(dest, missing_cols, bool(ext["has_nulls"]), int(ext["rows_with_nulls"]),
-                      stages, wide.where(row_has_missing(wide)))
+    result = LoadResult(dest, missing_cols, bool(ext["has_nulls"]), int(ext["rows_with_nulls"]),
+                        stages, wide.where(row_has_missing(wide)))
+    if history_path is not None:
+        append_stage_metrics(history_path, result.stage_table(spark).select(
+            F.unix_micros(F.lit(started)).alias("run_id"), F.lit(started).alias("started_at"),
+            F.lit(source).alias("source"), "stage", "row_count", "column_count", "seconds"))
+    return result
 
 
 def run_mode(spark: SparkSession, mode: str, source_path: str, dest: str,

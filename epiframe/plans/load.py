@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.defaults import ALLOWED_USERS, DEFAULT_SOURCE, DEFAULT_USER, LONG_COLUMNS, NULL_TOKENS
+from epiframe.operators import quality
 from epiframe.operators.monitoring import AuditLog
 from epiframe.operators.reshape import wide_to_long
 from epiframe.plans import etl
@@ -53,6 +54,19 @@ STAGE_SHAPE_SQL = f"""SELECT 'extract' AS stage, count(*) AS row_count, 36 AS co
 UNION ALL SELECT 'transform', count(*), 6 FROM ({WIDE_TO_LONG_TRANSFORM_SQL})
 UNION ALL SELECT 'load', count(*), 12 FROM ({WIDE_TO_LONG_TRANSFORM_SQL})"""
 
+LOAD_RECONCILIATION_SQL = f"""WITH w AS ({WIDE_EXTRACT_SQL}),
+cells AS (SELECT indicator, text, text IS NOT NULL AND (CASE WHEN regexp_matches(text, '{_NUMBER}')
+    THEN try_cast(regexp_replace(text, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END) IS NULL AS lost
+  FROM (SELECT {', '.join(f"CAST({f.name} AS VARCHAR) AS {f.name}" for f in _MEASURES)} FROM w)
+  UNPIVOT INCLUDE NULLS (text FOR indicator IN ({', '.join(f.name for f in _MEASURES)}))),
+top AS (SELECT indicator, text FROM cells WHERE lost GROUP BY indicator, text
+  QUALIFY row_number() OVER (PARTITION BY indicator ORDER BY count(*) DESC, text) = 1),
+kept AS (SELECT indicator, count(*) AS kept_rows, count(value) AS kept_values
+  FROM ({WIDE_TO_LONG_TRANSFORM_SQL}) GROUP BY indicator)
+SELECT c.indicator, count(*) AS cells, count(*) - count(c.text) AS missing, count_if(lost) AS lost,
+  any_value(kept_rows) AS kept_rows, any_value(kept_values) AS kept_values, any_value(top.text) AS top_lost
+FROM cells c JOIN kept USING (indicator) LEFT JOIN top USING (indicator) GROUP BY c.indicator"""
+
 
 def wide_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide extract read with its declared schema, missing values cleaned."""
@@ -110,3 +124,8 @@ def stage_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir}/stage_metrics"
     write_table(result.stage_table(spark), path)
     return read_table(spark, path)
+
+
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell of the wide extract accounted for after reshaping."""
+    return quality.load_reconciliation(wide_extract(spark, tables_dir))

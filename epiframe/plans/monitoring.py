@@ -16,6 +16,14 @@ DENIED_ACCESS_ALERTS_SQL = """SELECT * FROM (
     count(DISTINCT event_id) AS denials
   FROM access_log WHERE outcome = 'denied' GROUP BY 1, 2, 3) WHERE denials >= 3"""
 
+STAGE_METRICS_HISTORY_SQL = """WITH r AS (
+  SELECT DISTINCT ON (run_id, stage) * REPLACE (CASE WHEN isnan(seconds) THEN NULL ELSE seconds END AS seconds)
+  FROM stage_runs),
+p AS (SELECT *, last_value(seconds IGNORE NULLS) OVER (PARTITION BY source, stage ORDER BY started_at, run_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_seconds FROM r)
+SELECT run_id, stage, started_at, source, row_count, column_count, seconds, previous_seconds,
+  CASE WHEN previous_seconds <> 0 THEN seconds / previous_seconds END AS ratio FROM p"""
+
 
 def audit_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per user, action and outcome, with first and last time."""
@@ -25,3 +33,8 @@ def audit_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def denied_access_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users with at least three denied events in an hour (whole log, batch)."""
     return MO.denied_alerts(read_named(spark, tables_dir, "access_log"))
+
+
+def stage_metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage metrics of all load runs beside those of the run before."""
+    return MO.compare_with_previous_run(read_named(spark, tables_dir, "stage_runs"))

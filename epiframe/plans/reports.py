@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import reports as R
+from epiframe.operators.mutations import upsert
 from epiframe.plans.sql_parts import ENRICHED_CTE, day, key, nan_null
 from epiframe.sources.tables import read_named
 
@@ -197,3 +198,34 @@ def nearest_city_match(spark: SparkSession, tables_dir: str, max_km: float = 25.
 def latest_value_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last-known value per location and indicator."""
     return R.latest_value_per_location(read_named(spark, tables_dir, "indicator_facts"))
+
+
+def _country_totals_sql(facts: str, name: str) -> str:
+    enriched = ENRICHED_CTE.replace("FROM indicator_facts", f"FROM {facts}")
+    return (f"(WITH {enriched} SELECT country, indicator, sum(value) AS {name} FROM enriched "
+            "WHERE value > 0 AND country IS NOT NULL GROUP BY country, indicator)")
+
+
+CORRECTION_IMPACT_REPORT_SQL = f"""WITH winners AS (
+  SELECT * FROM fact_changes QUALIFY row_number() OVER (PARTITION BY location_key, date, indicator
+    ORDER BY changed_at DESC, value DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST) = 1),
+corrected AS (
+  SELECT coalesce(f.location_key, w.location_key) AS location_key, coalesce(f.date, w.date) AS date,
+    coalesce(f.indicator, w.indicator) AS indicator,
+    CASE WHEN w.changed_at IS NULL THEN f.latitude ELSE w.latitude END AS latitude,
+    CASE WHEN w.changed_at IS NULL THEN f.longitude ELSE w.longitude END AS longitude,
+    CASE WHEN w.changed_at IS NULL THEN f.value ELSE w.value END AS value
+  FROM indicator_facts f FULL JOIN winners w ON f.location_key IS NOT DISTINCT FROM w.location_key
+    AND f.date IS NOT DISTINCT FROM w.date AND f.indicator IS NOT DISTINCT FROM w.indicator)
+SELECT country, indicator, coalesce(total_before, 0) AS total_before, coalesce(total_after, 0) AS total_after,
+  coalesce(total_after, 0) - coalesce(total_before, 0) AS change
+FROM {_country_totals_sql("indicator_facts", "total_before")} b
+FULL JOIN {_country_totals_sql("corrected", "total_after")} a USING (country, indicator)"""
+
+
+def correction_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the correction batch would change each country's totals. Nothing is written."""
+    facts, changes = (read_named(spark, tables_dir, n) for n in ("indicator_facts", "fact_changes"))
+    cities = read_named(spark, tables_dir, "city_points")
+    corrected = upsert(facts, changes, next_record_id=0)
+    return R.correction_impact(R.enriched_facts(facts, cities), R.enriched_facts(corrected, cities))

@@ -13,7 +13,7 @@ import pandas as pd
 
 TABLES = ("observations_wide", "indicator_facts", "fact_changes", "city_points",
           "country_population", "governed_facts", "memberships", "region_grants",
-          "keyring", "access_log")
+          "keyring", "access_log", "stage_runs")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -32,10 +32,13 @@ def pivot_sum(df: DataFrame, index: str, columns: str, values, value: str = "val
     return df.groupBy(index).pivot(columns, vals).agg(F.sum(value)).select(index, *vals)
 
 
-def pivot_mean(df: DataFrame, index: str, columns: str, values, value: str = "value") -> DataFrame:
-    """index x columns matrix of means; absent cells stay NULL."""
+def pivot_mean(df: DataFrame, index: str, columns: str, values, value: str = "value",
+               rows: str | None = None) -> DataFrame:
+    """index x columns matrix of means; absent cells stay NULL. Where `value`
+    holds sums already, `rows` names the column with the rows behind each."""
     vals = sorted(values)
-    return df.groupBy(index).pivot(columns, vals).agg(F.avg(value)).select(index, *vals)
+    mean = F.avg(value) if rows is None else F.sum(value) / F.sum(rows)
+    return df.groupBy(index).pivot(columns, vals).agg(mean).select(index, *vals)
 
 
 def fill_nulls(df: DataFrame, columns, value: float = 0.0) -> DataFrame:

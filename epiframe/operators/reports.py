@@ -70,11 +70,19 @@ def _country_base(enriched: DataFrame, indicators) -> DataFrame:
     return filter_not_null(_positive(enriched, indicators), "country")
 
 
-def country_heatmap(enriched: DataFrame, indicators=GENDER_INDICATORS) -> DataFrame:
+def daily_totals(enriched: DataFrame) -> DataFrame:
+    """Positive values summed per day, country and indicator, with the number
+    of rows behind each sum. The chart reports can be made from these few rows."""
+    return (filter_positive(enriched).groupBy("date", "country", "indicator")
+            .agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("rows")))
+
+
+def country_heatmap(enriched: DataFrame, indicators=GENDER_INDICATORS, rows: str | None = None) -> DataFrame:
     """Per matched country, mean positive value per gender indicator (0 when
-    absent), ranked by the last indicator in name order (male)."""
+    absent), ranked by the last indicator in name order (male). For
+    `daily_totals`, `rows` names the column with the rows behind each sum."""
     inds = sorted(indicators)
-    m = fill_nulls(pivot_mean(_country_base(enriched, inds), "country", "indicator", inds), inds)
+    m = fill_nulls(pivot_mean(_country_base(enriched, inds), "country", "indicator", inds, rows=rows), inds)
     return sort_by_last_column(m, "country")
 
 

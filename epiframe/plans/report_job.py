@@ -1,9 +1,8 @@
 """The report job: the four chart tables written from one enriched scan.
 
-The geo-enriched facts are computed once and persisted (memory, spilling to
-disk) so the four aggregations reuse them instead of re-reading and
-re-joining the stored table; a lost cached block is recomputed from its
-lineage. Each report is written as its own table under the output folder.
+The geo-enriched facts are summed once per day, country and indicator. Only
+these totals are kept (memory, spilling to disk), and all four tables are made
+from them; a lost block is recomputed. Each report is written as its own table under the output folder.
 """
 
 from __future__ import annotations
@@ -20,28 +19,28 @@ REPORTS = ("cases_by_gender", "cases_by_gender_over_time", "country_heatmap",
            "vaccinated_vs_population")
 
 
-def build_report_tables(enriched: DataFrame, population: DataFrame) -> dict:
-    """The four chart tables from one enriched DataFrame."""
+def build_report_tables(totals: DataFrame, population: DataFrame) -> dict:
+    """The four chart tables from the daily totals."""
     return {
-        "cases_by_gender": R.cases_by_gender(enriched),
-        "cases_by_gender_over_time": R.cases_by_gender_over_time(enriched),
-        "country_heatmap": R.country_heatmap(enriched),
-        "vaccinated_vs_population": R.vaccinated_vs_population(enriched, population),
+        "cases_by_gender": R.cases_by_gender(totals),
+        "cases_by_gender_over_time": R.cases_by_gender_over_time(totals),
+        "country_heatmap": R.country_heatmap(totals, rows="rows"),
+        "vaccinated_vs_population": R.vaccinated_vs_population(totals, population),
     }
 
 
 def write_reports(spark: SparkSession, facts: DataFrame, cities: DataFrame, population: DataFrame,
                   out_dir: str) -> dict:
     """Write each chart table to `<out_dir>/<report>`; returns their paths."""
-    enriched = R.enriched_facts(facts, cities).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = R.daily_totals(R.enriched_facts(facts, cities)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         paths = {}
-        for name, df in build_report_tables(enriched, population).items():
+        for name, df in build_report_tables(totals, population).items():
             paths[name] = f"{out_dir}/{name}"
             write_table(df.coalesce(1), paths[name])
         return paths
     finally:
-        enriched.unpersist()
+        totals.unpersist()
 
 
 def report_charts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

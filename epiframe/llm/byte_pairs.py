@@ -18,7 +18,7 @@ from array import array
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _UNITS = re.compile(rf"[{_SPACE}]*(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[{_SPACE}.,;:!?*#$%&|]|$)|[^{_SPACE}]+)|[{_SPACE}]+")
 
-MAX_CACHED_UNITS = 700_000
+MAX_CACHED_UNITS = 250_000
 MAX_CACHED_LENGTH = 60
 
 # Byte-level vocabularies write printable bytes as themselves and the others as letters from 256 on.
@@ -82,7 +82,7 @@ def encoder(path: str) -> UnitEncoder:
     return _encoders[path]
 
 
-def slices(texts: list[str | None], size: int = 4_000_000):
+def slices(texts: list[str | None], size: int = 1_000_000):
     """Ranges of rows holding about `size` characters, so memory doesn't follow the batch."""
     start = total = 0
     for i, text in enumerate(texts):

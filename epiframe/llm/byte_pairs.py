@@ -40,6 +40,7 @@ class UnitEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text here
         self.size = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
+        self._repeated: set[str] = set()
 
     def _learn(self, units: set[str]) -> None:
         known, merge, rest = self._known, self._tokenizer.model.tokenize, []
@@ -56,19 +57,15 @@ class UnitEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """One value per text; a null text counts as empty."""
-        known, split, new = self._known, [], set()
-        if len(known) > MAX_CACHED_UNITS:
-            known.clear()
-        for text in texts:
-            units = _UNITS.findall(text or "")
-            ids = list(map(known.get, units))
-            if None in ids:
-                new.update(unit for unit, found in zip(units, ids) if found is None)
-                split.append(units)
-            else:
-                split.append(ids)
+        if len(self._known) > MAX_CACHED_UNITS:  # units that never came back make room
+            self._known = {unit: self._known[unit] for unit in self._repeated}
+            self._repeated = set()
+        known, split = self._known, [_UNITS.findall(text or "") for text in texts]
+        distinct = set().union(*split)
+        new = distinct.difference(known)
+        self._repeated |= distinct - new
         self._learn(new)
-        ids = [b"".join(x if not x or isinstance(x[0], bytes) else map(known.__getitem__, x)) for x in split]
+        ids = [b"".join(map(known.__getitem__, units)) for units in split]
         for unit in new:
             if len(unit) > MAX_CACHED_LENGTH:
                 del known[unit]

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
-from epiframe.llm import (exact_copies, jobs, language, mixing, packing, page_text, piece_counts, repeats, simhash,
-                          token_files)
-from epiframe.llm.byte_pairs import encoder
+from epiframe.llm import (byte_pairs, exact_copies, jobs, language, mixing, packing, page_text, piece_counts, repeats,
+                          simhash, token_files)
+from epiframe.llm.byte_pairs import UnitEncoder, encoder
 from epiframe.sources.workspace import fresh_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -48,6 +48,14 @@ def test_encoder_equals_the_tokenizer(texts, ids):
     assert [x + bytes(4) for x in encoder(TOKENIZER).encode(list(texts.values()))] == [x.tobytes() for x in ids.values()]
 
 
+def test_encoder_with_a_full_cache(texts, ids, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "MAX_CACHED_UNITS", 5)
+    small = UnitEncoder(TOKENIZER)
+    for _ in range(3):
+        for i, text in texts.items():
+            assert small.encode([text])[0] + bytes(4) == ids[i].tobytes()
+
+
 def test_packing_places_every_token_once(docs, ids):
     rows = packing.pack_documents(docs).toPandas()
     for row in rows.itertuples():

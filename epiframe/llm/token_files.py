@@ -28,6 +28,8 @@ from epiframe.llm.storage import stored
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)
 
+ROWS_PER_COUNT = 50  # documents whose ids are counted together
+
 
 def encode_values(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit values."""
@@ -73,8 +75,9 @@ def _uses(tokens: DataFrame, kind: str) -> DataFrame:
 
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch.columns[0]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), kind))
+            for at in range(0, len(batch), ROWS_PER_COUNT):
+                ids = b"".join(batch.columns[0][at:at + ROWS_PER_COUNT].to_pylist())
+                found = np.bincount(np.frombuffer(ids, kind))
                 if len(found) > len(total):
                     total = np.pad(total, (0, len(found) - len(total)))
                 total[:len(found)] += found

@@ -146,10 +146,11 @@ def node_importance(blocks: DataFrame) -> DataFrame:
     layout = blocks.groupBy("site", "path", "page").agg(F.count("*").alias("shape")).groupBy("site", "path", "shape").agg(
         F.count("*").alias("n")).join(pages, "site")
     share = F.col("n") / F.col("pages")
+    base = F.nullif(F.log("pages"), F.lit(0.0))  # null for a site of one page, where nothing can be compared
     presentation = layout.groupBy("site", "path").agg(
-        F.sum(-share * F.log(share) / F.log("pages")).alias("presentation"))
+        F.sum(-share * F.log(share) / base).alias("presentation"))
     spread = content.join(pages, "site").groupBy("site", "path").agg(
-        F.first("pages").alias("pages"), F.avg(1 - F.log("n") / F.log("pages")).alias("content"))
+        F.first("pages").alias("pages"), F.avg(1 - F.log("n") / base).alias("content"))
     mixed = (1 - CONTENT_WEIGHT) * F.col("presentation") + CONTENT_WEIGHT * F.col("content")
     return spread.join(presentation, ["site", "path"]).select(
         "site", "path", F.when(F.col("pages") > 1, mixed).otherwise(1.0).alias("importance"))

@@ -173,6 +173,12 @@ def test_page_text(spark):
         10: "", 11: "", 12: "Head line one two three"}
 
 
+def test_a_site_of_one_unmarked_page_keeps_its_text(spark):
+    pages = spark.createDataFrame([(1, "http://lone.example/", "<div><p>Only page</p>of its site</div>")],
+                                  "page_id long, url string, html string")
+    assert [row.text for row in page_text.extract_text(pages).collect()] == ["Only page of its site"]
+
+
 @pytest.mark.parametrize("function", [
     packing.pack_documents, exact_copies.exact_copies, simhash.near_duplicates, repeats.remove_repeats, mixing.mix_sources,
     piece_counts.count_pieces, lambda docs: language.identify_languages(docs, language.learn_profiles(docs))])

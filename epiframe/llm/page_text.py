@@ -31,6 +31,8 @@ CONTENT_WEIGHT = 0.9
 _TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _WORD = re.compile(r"[a-z]+")
+# Classes such as "has-sidebar" describe what else is on the page, not the element.
+_LAYOUT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]+[a-z]+")
 
 # Elements whose content is no markup: it ends at their own end tag only.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes", "noscript"}
@@ -40,20 +42,25 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "u", "var", "wbr"}
 MAIN = {"article", "main"}
 # Parts of a page that are not its article, by element, by role and by words of class or id.
-ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "head", "dialog", "button", "select", "template", "svg",
+ASIDE = {"nav", "header", "footer", "aside", "menu", "head", "dialog", "button", "select", "template", "svg",
          "object", "canvas", "audio", "video", "map", "datalist"} | RAW
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "menu", "menubar",
-               "form", "alert"}
+               "alert"}
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
                "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav",
                "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "related", "share", "sharing",
                "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+COMMENT_WORDS = {"comment", "comments", "disqus"}
 
 
 def _role(tag: str, attributes: str) -> tuple[str, str]:
-    """("main" | "aside" | "", the element's name in its path)."""
+    """("main" | "aside" | "form" | "wrap" | "", the element's name in its path).
+
+    A form or an element with a word of ASIDE_WORDS ("wrap") is an aside within
+    an article, but may itself be wrapped around the page's article.
+    """
     if not attributes.strip():
-        return "main" if tag in MAIN else "aside" if tag in ASIDE else "", tag
+        return "main" if tag in MAIN else "form" if tag == "form" else "aside" if tag in ASIDE else "", tag
     found = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
     names = f"{found.get('class', '')} {found.get('id', '')}".lower()
     style = found.get("style", "").replace(" ", "").lower()
@@ -62,7 +69,9 @@ def _role(tag: str, attributes: str) -> tuple[str, str]:
     elif tag in ASIDE or found.get("role", "").lower() in ASIDE_ROLES or "display:none" in style:
         role = "aside"
     else:
-        role = "aside" if tag not in ("html", "body") and ASIDE_WORDS.intersection(_WORD.findall(names)) else ""
+        words = ASIDE_WORDS.intersection(_WORD.findall(_LAYOUT.sub("", names)))
+        form = tag == "form" or found.get("role", "").lower() == "form"
+        role = "" if tag in ("html", "body") else "aside" if words & COMMENT_WORDS else "wrap" if words else "form" if form else ""
     return role, ".".join([tag, *found.get("class", "").split()])
 
 
@@ -70,21 +79,21 @@ def read_blocks(page: str | None) -> tuple[str | None, list[tuple[str, str]]]:
     """The text of a page's marked article (None if it has none) and the unmarked blocks outside it.
 
     A comment section may itself hold articles, so whatever lies in a part
-    that isn't the article stays out. A missing end tag is implied by that of
-    an outer element; an article that is never closed ends with the page.
+    that isn't the article stays out. Elements that only bear the name of such
+    a part may be wrapped around the whole page: the article, or without one
+    the text, that lies in the fewest of them counts. Text outside all wrappers of
+    an article stays with it. A missing end tag is implied by that of an outer
+    element; an article that is never closed ends with the page.
     """
     page = page or ""
-    stack: list[tuple[str, str, str]] = []  # (tag, state, name)
-    state, at = "", 0
-    main: list[str] = []
-    blocks: list[tuple[str, list[str]]] = [("", [])]
-    has_main = False
+    stack: list[tuple[str, str, int, str]] = []  # (tag, state, wrappers around it, name)
+    state, wraps, at = "", 0, 0
+    blocks: list[tuple[str, str, int, list[str]]] = [("", "", 0, [])]  # (path, state, wrappers, text)
 
     def text(value: str) -> None:
-        if state == "main":
-            main.append(html.unescape(value))
-        elif state == "":
-            blocks[-1][1].append(html.unescape(value))
+        if blocks[-1][1:3] != (state, wraps):
+            blocks.append((blocks[-1][0], state, wraps, []))
+        blocks[-1][3].append(html.unescape(value))
 
     while tag_found := _TAG.search(page, at):
         if tag_found.start() > at and state != "aside":
@@ -98,26 +107,32 @@ def read_blocks(page: str | None) -> tuple[str | None, list[tuple[str, str]]]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
                 del stack[depth:]
-                state = stack[-1][1] if stack else ""
+                state, wraps = stack[-1][1:3] if stack else ("", 0)
         elif tag not in VOID and not (attributes.endswith("/") and tag in ("svg", "path")):
             role, name = _role(tag, attributes)
+            if role in ("form", "wrap") and state == "main":
+                role = "aside"
             state = "aside" if "aside" in (state, role) else "main" if "main" in (state, role) else ""
-            has_main |= state == "main"
+            wraps += role == "wrap" and state == ""
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
-                state = stack[-1][1] if stack else ""
+                state, wraps = stack[-1][1:3] if stack else ("", 0)
             else:
                 if tag in ("p", "li") and stack and stack[-1][0] == tag:
                     stack.pop()
-                stack.append((tag, state, name))
+                stack.append((tag, state, wraps, name))
         if tag not in INLINE:
-            main.append(" ")
-            blocks.append((">".join(x[2] for x in stack if x[0] not in INLINE), []))
+            blocks.append((">".join(x[3] for x in stack if x[0] not in INLINE), state, wraps, []))
     if at < len(page) and state != "aside":
         text(page[at:])
-    rest = [(path, " ".join("".join(parts).split())) for path, parts in blocks]
-    return " ".join("".join(main).split()) if has_main else None, [x for x in rest if x[1]]
+    found = [(path, state, wraps, content) for path, state, wraps, parts in blocks if (content := " ".join("".join(parts).split()))]
+    marked = min((wraps for _, state, wraps, _ in found if state == "main"), default=None)
+    if marked is not None:
+        return " ".join(content for _, state, wraps, content in found
+                        if (wraps == marked if state == "main" else wraps < marked)), []
+    fewest = min((wraps for _, _, wraps, _ in found), default=0)
+    return None, [(path, content) for path, _, wraps, content in found if wraps == fewest]
 
 
 def _read(pages: DataFrame) -> DataFrame:

@@ -179,6 +179,17 @@ def test_a_site_of_one_unmarked_page_keeps_its_text(spark):
     assert [row.text for row in page_text.extract_text(pages).collect()] == ["Only page of its site"]
 
 
+def test_wrappers_named_like_asides_keep_their_article(spark):
+    article = "<article><p>The story</p><form>Sign up</form></article>"
+    wrapped = [f'<div class="layout has-sidebar">{article}<p>More</p></div>', f'<div class="no-sidebar">{article}</div>',
+               f"<form action='/'>{article}<p>More</p></form>", f'<div class="sidebar-grid">{article}</div>',
+               f'{article}<div class="related"><article>Another story</article></div>',
+               f'{article}<div class="comments"><article>A reader</article></div>']
+    pages = spark.createDataFrame([(i, f"http://{i}.example/", page) for i, page in enumerate(wrapped)],
+                                  "page_id long, url string, html string")
+    assert {row.page_id: row.text for row in page_text.extract_text(pages).collect()} == dict.fromkeys(range(6), "The story")
+
+
 @pytest.mark.parametrize("function", [
     packing.pack_documents, exact_copies.exact_copies, simhash.near_duplicates, repeats.remove_repeats, mixing.mix_sources,
     piece_counts.count_pieces, lambda docs: language.identify_languages(docs, language.learn_profiles(docs))])

@@ -1,8 +1,8 @@
 """Main text of web pages by a site style tree.
 
 Every page is read once into blocks: the text between two block-level tags,
-with the path of its elements. Where a page marks its parts (an article, a
-menu, an advert), the marks decide. All other blocks are judged by the style
+with the path of its elements. Marks in the page (an article, a menu, an
+advert) tell which blocks may belong to its text. These are judged by the style
 tree of their site, the merged element trees of all its pages:
 
 * A presentation node matters if pages lay it out differently: the entropy of
@@ -11,7 +11,8 @@ tree of their site, the merged element trees of all its pages:
   entropy of each text's spread over the pages, to the same base.
 
 Branches of low importance, which look and read the same all over the site,
-are removed from each page. Copies of a page count once.
+are removed from each page. Pages with the same text count once. A marked
+article of which nothing would remain stays whole.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.llm.storage import stored
@@ -75,8 +77,8 @@ def _role(tag: str, attributes: str) -> tuple[str, str]:
     return role, ".".join([tag, *found.get("class", "").split()])
 
 
-def read_blocks(page: str | None) -> tuple[str | None, list[tuple[str, str]]]:
-    """The text of a page's marked article (None if it has none) and the unmarked blocks outside it.
+def read_blocks(page: str | None) -> tuple[bool, list[tuple[str, str]], list[tuple[str, str]]]:
+    """Whether a page marks its article, the blocks (path, content) that may be its text, and the unmarked others.
 
     A comment section may itself hold articles, so whatever lies in a part
     that isn't the article stays out. Elements that only bear the name of such
@@ -128,47 +130,49 @@ def read_blocks(page: str | None) -> tuple[str | None, list[tuple[str, str]]]:
         text(page[at:])
     found = [(path, state, wraps, content) for path, state, wraps, parts in blocks if (content := " ".join("".join(parts).split()))]
     marked = min((wraps for _, state, wraps, _ in found if state == "main"), default=None)
-    if marked is not None:
-        return " ".join(content for _, state, wraps, content in found
-                        if (wraps == marked if state == "main" else wraps < marked)), []
     fewest = min((wraps for _, _, wraps, _ in found), default=0)
-    return None, [(path, content) for path, _, wraps, content in found if wraps == fewest]
+    own: list[tuple[str, str]] = []
+    others: list[tuple[str, str]] = []
+    for path, state, wraps, content in found:
+        if wraps == fewest if marked is None else wraps == marked if state == "main" else wraps < marked:
+            own.append((path, content))
+        elif state == "":
+            others.append((path, content))
+    return marked is not None, own, others
 
 
 def _read(pages: DataFrame) -> DataFrame:
     def scan(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        block = pa.list_(pa.struct([("path", pa.string()), ("content", pa.string())]))
+        def nested(lists: list[list[tuple[str, str]]]) -> pa.Array:
+            ends = pa.array(accumulate(map(len, lists), initial=0), pa.int32())
+            columns = [pa.array([block[i] for blocks in lists for block in blocks], pa.string()) for i in (0, 1)]
+            return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["path", "content"]))
+
         for batch in batches:
-            mains, rests = [], []
-            for page in batch.columns[2]:
-                main, rest = read_blocks(page.as_py())
-                mains.append(main)
-                rests.append([{"path": path, "content": content} for path, content in rest] if main is None else [])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(mains, pa.string()), pa.array(rests, block)],
-                                             ["page_id", "url", "main", "blocks"])
+            marked, own, others = zip(*(read_blocks(page.as_py()) for page in batch.columns[2])) if len(batch) else ((), (), ())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(marked, pa.bool_()), nested(own), nested(others)],
+                                             ["page_id", "url", "marked", "own", "others"])
 
     rows = pages.selectExpr("cast(page_id as bigint) page_id", "cast(url as string) url", "cast(html as string) html")
-    return rows.mapInArrow(scan, "page_id bigint, url string, main string, "
-                                 "blocks array<struct<path: string, content: string>>")
+    blocks = "array<struct<path: string, content: string>>"
+    return rows.mapInArrow(scan, f"page_id bigint, url string, marked boolean, own {blocks}, others {blocks}")
 
 
 def node_importance(blocks: DataFrame) -> DataFrame:
     """(site, path, importance) from the blocks (site, page, path, content) of distinct pages."""
+    node = ["site", "path"]
     pages = blocks.groupBy("site").agg(F.count_distinct("page").alias("pages"))
-    content = blocks.groupBy("site", "path", F.xxhash64("content").alias("text")).agg(F.count_distinct("page").alias("n"))
-    layout = blocks.groupBy("site", "path", "page").agg(F.count("*").alias("shape")).groupBy("site", "path", "shape").agg(
-        F.count("*").alias("n")).join(pages, "site")
-    share = F.col("n") / F.col("pages")
+    # Sums over n, the pages that share a text or a layout; the number of pages is applied to each node's sums.
+    content = blocks.groupBy(*node, "content").agg(F.count_distinct("page").alias("n")).groupBy(node).agg(
+        F.avg(F.log("n")).alias("spread"))
+    layout = blocks.groupBy(*node, "page").agg(F.count("*").alias("shape")).groupBy(*node, "shape").agg(
+        F.count("*").alias("n")).groupBy(node).agg(F.sum("n").alias("found"), F.sum(F.col("n") * F.log("n")).alias("alike"))
     base = F.nullif(F.log("pages"), F.lit(0.0))  # null for a site of one page, where nothing can be compared
-    presentation = layout.groupBy("site", "path").agg(
-        F.sum(-share * F.log(share) / base).alias("presentation"))
-    spread = content.join(pages, "site").groupBy("site", "path").agg(
-        F.first("pages").alias("pages"), F.avg(1 - F.log("n") / base).alias("content"))
-    mixed = (1 - CONTENT_WEIGHT) * F.col("presentation") + CONTENT_WEIGHT * F.col("content")
-    return spread.join(presentation, ["site", "path"]).select(
-        "site", "path", F.when(F.col("pages") > 1, mixed).otherwise(1.0).alias("importance"))
+    presentation = (F.col("found") - F.col("alike") / base) / F.col("pages")
+    mixed = (1 - CONTENT_WEIGHT) * presentation + CONTENT_WEIGHT * (1 - F.col("spread") / base)
+    return content.join(layout, node).join(pages, "site").select(*node, F.coalesce(mixed, F.lit(1.0)).alias("importance"))
 
 
 def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
@@ -181,12 +185,18 @@ def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Da
     """
     read = stored(_read(pages).withColumn("row", F.monotonically_increasing_id()), "page-blocks")
     site = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
-    open_blocks = stored(read.where("main is null and size(blocks) > 0").select(
-        "row", site.alias("site"), F.xxhash64("blocks").alias("page"), F.posexplode("blocks").alias("at", "block")).select(
-        "row", "site", "page", "at", "block.path", "block.content"), "open-blocks")
-    importance = stored(node_importance(open_blocks), "style-tree")
-    kept = open_blocks.join(importance, ["site", "path"]).where(F.col("importance") >= min_importance)
-    texts = kept.groupBy("row").agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("at", "content"))), lambda x: x["content"]), " ").alias("rest"))
-    return read.join(texts, "row", "left").select(
-        "page_id", "url", F.coalesce("main", "rest", F.lit("")).alias("text"))
+    nodes = stored(read.select(
+        "row", site.alias("site"), F.xxhash64("own").alias("page"), F.size("own").alias("n_own"),
+        F.posexplode(F.concat("own", "others")).alias("at", "block")).select(
+        "row", "site", "page", (F.col("at") < F.col("n_own")).alias("is_own"), "at", F.xxhash64("block.path").alias("path"),
+        F.xxhash64("block.content").alias("content")), "page-nodes")
+    first = nodes.groupBy("site", "page").agg(F.min("row").alias("row")).select("row")
+    importance = node_importance(stored(nodes.join(first, "row", "left_semi"), "distinct-pages"))
+    low = stored(importance.where(F.col("importance") < min_importance).select("site", "path"), "unimportant-nodes")
+    removed = stored(nodes.where("is_own").join(low, ["site", "path"], "left_semi").groupBy("row").agg(
+        F.collect_list("at").alias("removed")), "removed-blocks")
+    every = F.sequence(F.lit(0), F.size("own") - 1)
+    some = F.transform(F.array_except(every, "removed"), lambda i: F.get(F.col("own.content"), i))
+    whole = F.col("removed").isNull() | (F.col("marked") & (F.size("removed") == F.size("own")))
+    return read.join(removed, "row", "left").select(
+        "page_id", "url", F.array_join(F.when(whole, F.col("own.content")).otherwise(some), " ").alias("text"))

@@ -190,6 +190,14 @@ def test_wrappers_named_like_asides_keep_their_article(spark):
     assert {row.page_id: row.text for row in page_text.extract_text(pages).collect()} == dict.fromkeys(range(6), "The story")
 
 
+def test_articles_lose_what_their_site_repeats(spark):
+    pages = [(i, f"http://a.example/{i}", f'<main><div class="box">Read us every day</div><p>Story {i}</p></main><i>Our site</i>')
+             for i in range(5)]
+    pages += [(5, "http://a.example/5", "<p>Story 5</p><i>Our site</i>"), (6, "http://a.example/6", pages[0][2])]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in found} == {i: f"Story {i}" for i in range(6)} | {6: "Story 0"}
+
+
 @pytest.mark.parametrize("function", [
     packing.pack_documents, exact_copies.exact_copies, simhash.near_duplicates, repeats.remove_repeats, mixing.mix_sources,
     piece_counts.count_pieces, lambda docs: language.identify_languages(docs, language.learn_profiles(docs))])

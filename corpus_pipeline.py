@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm import exact_copies, language, mixing, packing, simhash
-from epiframe.llm.storage import stored
+from epiframe.llm.storage import numbered, stored
 from epiframe.sources.tables import read_named
 
 
@@ -24,14 +24,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of those that are equal but for white space."""
-    dropped = exact_copies.exact_copies(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, "_row")
+    found = exact_copies.exact_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return rows.join(found.where("not kept").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by fingerprints of three-word shingles, three bits apart at most."""
-    dropped = simhash.near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, "_row")
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from epiframe.sources.tables import read_named
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognizable text and fill in missing languages."""
+    """Drop documents without any letter and fill in missing languages, as far as labelled documents tell them."""
     found = language.identify_languages(docs, language.learn_profiles(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn(
+    return found.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

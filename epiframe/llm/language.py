@@ -53,11 +53,11 @@ class Profiles:
         for row, language in zip(self._ranks, self.languages):
             row[np.searchsorted(self._grams, by_language[language])] = np.arange(len(by_language[language]))
 
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The nearest language and 1 less its distance as a share of the largest possible."""
+    def identify(self, text: str | None) -> tuple[str | None, float]:
+        """The nearest language (None without any profile) and 1 less its distance as a share of the largest possible."""
         own = profile(*ngram_counts(text), self._length)
         if not len(own) or not self.languages:
-            return UNKNOWN, 0.0
+            return None if len(own) else UNKNOWN, 0.0
         at = np.minimum(np.searchsorted(self._grams, own), len(self._grams) - 1)
         ranks = np.where(self._grams[at] == own, self._ranks[:, at], -1)
         distance = np.where(ranks < 0, self._length, np.abs(ranks - np.arange(len(own)))).sum(axis=1)
@@ -101,7 +101,8 @@ def learn_profiles(docs: DataFrame, training_rows: int = TRAINING_ROWS, length:
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """Add lang_pred and score (0 to 1) to every row, judged by its whole text.
 
-    Texts that are null or have no letter get `und` and 0. Columns of these
+    Texts that are null or have no letter get `und` and 0; without any
+    profile, all others get null and 0. Columns of these
     two names are replaced; all others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)

@@ -8,3 +8,8 @@ def test_repeated_rows_are_kept_once_and_shared_ids_lose_no_text(spark):
     docs = spark.createDataFrame([(1, one), (2, one), (2, two), (3, two + " "), (3, two + " "), (4, "alone")], "doc_id long, text string")
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_duplicates):
         assert sorted(row.text.strip() for row in stage(spark, docs, "").collect()) == ["alone", two, one]
+
+
+def test_documents_pass_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "123 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(row) for row in corpus_pipeline.identify_language(spark, docs, "").collect()] == [(1, "some words", None)]

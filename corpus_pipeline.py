@@ -43,8 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens, one row per piece with its ids."""
-    return packing.pack_documents(docs)
+    """Pack the documents into sequences of 2048 tokens, one row per piece with its ids.
+
+    The documents are packed in the order in which they were written, so the
+    sequences follow the mixture when they are read by sequence_id.
+    """
+    return packing.pack_documents(numbered(docs, "_row").orderBy("_row"))
 
 
 STAGES = [

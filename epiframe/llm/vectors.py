@@ -8,9 +8,9 @@ in its own home cell.
 
 For unit vectors with cosine c or more, the distance is at most
 r = sqrt(2 - 2c). A vector x can have a partner at home in cell k only if
-x.home - x.k <= r * |home - k|. That bound holds in the worst direction; in
-many dimensions, a difference points along the centroids by a small part of
-its length only, so `reach` sets which part of the bound is searched.
+x.home - x.k <= r * |home - k|. That whole bound is searched by default; a
+smaller `reach` searches a part of it, which is faster and may miss links of
+vectors that vary in few directions.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ CELL_ROWS = 2000
 BLOCK_ROWS = 2000
 MAX_CELLS = 4096
 SAMPLE_ROWS = 20_000
-REACH = 0.6
+REACH = 1.0
 
 
 def is_comparable(vector: Column) -> Column:
@@ -122,9 +122,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, reach: float = REA
     and kept (whether it represents its component). Rows with a null label or
     a vector without direction link with nothing; vectors of different
     lengths never link; an empty table gives no rows. The centroids are fitted
-    on `sample_rows` vectors; every vector is searched. With reach=1 the
-    search is exact; the default finds all but about one link in a thousand
-    that crosses a border, and none below the threshold is reported.
+    on `sample_rows` vectors; every vector is searched. The search is exact
+    unless `reach` is below 1; none below the threshold is reported.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
                           F.col("embedding").cast("array<double>").alias("vector"))

@@ -36,5 +36,15 @@ def test_links_equal_brute_force(spark, reach, cell_rows):
         assert (row.n_links, row.component_id, row.kept) == (len(links.get(i, ())), min(group), min(group) == i)
 
 
+def test_default_search_misses_no_link_across_borders(spark):
+    rng = np.random.default_rng(7)
+    vectors = np.pad(rng.normal(size=(3000, 3)), ((0, 0), (0, 13)))  # three directions of sixteen vary
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {row.vec_id: row.n_links for row in near_vectors(table, cell_rows=50).collect()}
+    assert found == dict(enumerate(expected.tolist()))
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []

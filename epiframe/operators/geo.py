@@ -74,23 +74,3 @@ def city_point_collisions(cities: DataFrame, scale: int = 2) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("city_count"),
                  F.count_distinct("country").alias("country_count"))
             .where(F.col("city_count") >= 2))
-
-
-def nearest_city(points: DataFrame, cities: DataFrame, max_km: float = 25.0,
-                 cell_deg: float | None = None) -> DataFrame:
-    """Nearest city to each distinct (latitude, longitude) by great-circle distance.
-
-    Exact nearest-neighbour search without a cross join: cities are bucketed
-    into a grid of `cell_deg`-degree latitude bands and longitude cells; each
-    point searches rings of cells outward, and a point's answer is final once
-    the ring distance guarantees no closer city can exist. With the default
-    cell size (a bit above `max_km`) one ring around the point's cell holds
-    every city within `max_km`; points whose nearest city is further away keep
-    the distance from a brute-force pass over the few remaining points only
-    (they are beyond `max_km`, so only the distance is reported).
-
-    Ties go to the smallest city_id. city_id and country are NULL when the
-    nearest city is further than `max_km`.
-    """
-    from epiframe.operators.nearest import nearest_city_search
-    return nearest_city_search(points, cities, max_km=max_km, cell_deg=cell_deg)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import reports as R
 from epiframe.operators.mutations import upsert
+from epiframe.operators.nearest import nearest_city_search
 from epiframe.plans.sql_parts import ENRICHED_CTE, day, key, nan_null
 from epiframe.sources.tables import read_named
 
@@ -190,9 +191,8 @@ SELECT latitude, longitude, CASE WHEN km <= 25 THEN best.id END AS city_id,
 
 def nearest_city_match(spark: SparkSession, tables_dir: str, max_km: float = 25.0) -> DataFrame:
     """Nearest city to each distinct stored coordinate pair."""
-    from epiframe.operators.geo import nearest_city
-    return nearest_city(read_named(spark, tables_dir, "indicator_facts"),
-                        read_named(spark, tables_dir, "city_points"), max_km)
+    return nearest_city_search(read_named(spark, tables_dir, "indicator_facts"),
+                               read_named(spark, tables_dir, "city_points"), max_km)
 
 
 def latest_value_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:

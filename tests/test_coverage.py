@@ -35,13 +35,13 @@ def test_nearest_city_odd(spark, odd):
 
 
 def test_nearest_city_small_cells_and_edges(spark):
-    from epiframe.operators.geo import nearest_city
+    from epiframe.operators.nearest import nearest_city_search
     pts = spark.createDataFrame([(0.0, 0.0), (89.9, 10.0), (95.0, 200.5), (-90.0, 0.0), (10.0, 179.9)],
                                 "latitude double, longitude double")
     cities = spark.createDataFrame(
         [(1, "A", 0.1, 0.1), (2, "B", 89.95, -170.0), (3, "C", -45.0, 30.0), (4, "D", 10.0, -179.9)],
         "city_id bigint, country string, lat double, lng double")
-    got = {(r.latitude, r.longitude): r for r in nearest_city(pts, cities, 25.0, cell_deg=0.5).collect()}
+    got = {(r.latitude, r.longitude): r for r in nearest_city_search(pts, cities, 25.0, sides=(0.005, 0.5, 2.0)).collect()}
     import math
     def hv(a, b, c, d):
         p1, p2 = math.radians(a), math.radians(c)

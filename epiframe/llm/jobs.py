@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import exact_copies, language, mixing, packing, page_text, piece_counts, repeats, simhash, token_files, vectors
+from epiframe.llm import (codebooks, context_trees, exact_copies, language, mixing, packing, page_text, piece_counts, repeats,
+                          simhash, token_files, vectors, whitening)
 from epiframe.sources.tables import read_named
 from epiframe.sources.workspace import fresh_dir
 
@@ -71,3 +72,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(read_named(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document; a tenth is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = read_named(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("learn"))
+    return context_trees.score_texts(docs).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, and how far the code is from it."""
+    return codebooks.compress_vectors(read_named(spark, tables_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which all vary most, with unit variance."""
+    return whitening.whiten(read_named(spark, tables_dir, "embeddings"))

@@ -21,13 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.llm.storage import stored
 
-DEPTH = 5  # preceding bytes; six would need 56 bits for a byte with its context
+DEPTH = 5  # preceding bytes, from 2 to 6: a byte and its context are kept in one integer
 SLICE_BYTES = 32_000_000
+BUCKET_STRINGS = 500_000  # worked off together
 END = b"\n"
 
 
@@ -118,19 +119,59 @@ def _parts(slices: DataFrame, depth: int) -> DataFrame:
     return slices.select("slice", "learn", "text").mapInArrow(scan, "slice bigint, word binary, string bigint, uses bigint")
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x, log=np.log):
     """The logarithm of the gamma function of x > 0: Stirling's series from x + 8 on."""
     y = x + 8
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5)
+    series = (y - 0.5) * log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5)
     steps = x
     for i in range(1, 8):
         steps = steps * (x + i)
-    return series - F.log(steps)
+    return series - log(steps)
 
 
-def _estimate(zeros: Column, ones: Column) -> Column:
+def _estimate(zeros, ones, log=np.log):
     """Log probability that the Krichevsky-Trofimov estimator gives a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+    return (_log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) - _log_gamma(zeros + ones + 1.0, log)
+            - math.log(math.pi))
+
+
+class _Branch:
+    """The decisions of the longest contexts that share all but their farthest two bytes.
+
+    `levels` goes from the longest contexts to the shared ones: the decisions,
+    their counts, the log probability of the longer contexts, and each
+    decision's place in the next level.
+    """
+
+    def __init__(self, strings: np.ndarray, uses: np.ndarray):
+        at = np.arange(8)
+        self.bits = strings[:, None] >> 7 - at & 1
+        decisions = (strings >> 8 << 8)[:, None] | 1 << at | (strings[:, None] & 255) >> 8 - at
+        ids, place = np.unique(decisions.ravel(), return_inverse=True)
+        self.place = place.reshape(-1, 8)
+        ones = np.bincount(place, (self.bits * uses[:, None]).ravel(), len(ids))
+        zeros, longer = np.bincount(place, np.repeat(uses, 8), len(ids)) - ones, None
+        self.levels = []
+        for _ in range(2):
+            own = _estimate(zeros, ones)
+            weight = own if longer is None else np.logaddexp(own, longer) - math.log(2)
+            shorter, up = np.unique(ids >> 16 << 8 | ids & 255, return_inverse=True)
+            self.levels.append((ids, zeros, ones, longer, up))
+            zeros, ones, longer = (np.bincount(up, values, len(shorter)) for values in (zeros, ones, weight))
+            ids = shorter
+        self.levels.append((ids, zeros, ones, longer, None))
+
+    def log_p(self, ids: np.ndarray, total: np.ndarray, left: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """log10 probability of every string's byte, from what the shared contexts give for each decision."""
+        order = np.argsort(ids)
+        total, left, last = total[order], left[order], last[order]
+        for _, zeros, ones, longer, up in self.levels[1::-1]:
+            total, left, last, seen = total[up], left[up], last[up], zeros + ones
+            last = np.where(seen > 0, (ones + 0.5) / (seen + 1), last)
+            share = 1.0 if longer is None else 1 / (1 + np.exp(np.minimum(longer - _estimate(zeros, ones), 700)))
+            total, left = total + left * share * last, left * (1 - share)
+        one = total[self.place]
+        return np.log10(np.where(self.bits, one, 1 - one)).sum(axis=1)
 
 
 def byte_probabilities(strings: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -138,45 +179,51 @@ def byte_probabilities(strings: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     `strings` holds each distinct string and its uses in training; a decision
     that was never met in a context is estimated from the next shorter one.
+    The longest contexts are worked off in branches of at most 2^24 strings,
+    whatever the size of the corpus, and the shorter ones as tables.
     """
-    place = F.explode(F.sequence(F.lit(0), F.lit(7)))
-    bits = strings.select(F.shiftright("string", 8).alias("context"), (F.col("string").bitwiseAND(255)).cast("int").alias("byte"),
-                          "uses", place.alias("at")).select(
-        "context", F.expr("(1 << at) | (byte >> (8 - at))").cast("short").alias("node"),
-        F.expr("(byte >> (7 - at)) & 1").alias("bit"), "uses")
-    levels = [stored(bits.groupBy("context", "node").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("uses")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("uses")).otherwise(0)).alias("ones"),
-        F.lit(None).cast("double").alias("longer")), "contexts")]
-    own, longer = _estimate(F.col("zeros"), F.col("ones")), F.col("longer")
+    buckets = 1 + strings.count() // BUCKET_STRINGS
+    strings = strings.withColumn("bucket", F.pmod(F.xxhash64(F.shiftright("string", 24)), F.lit(buckets)))
+
+    def up(found):
+        import pyarrow as pa
+
+        ids, zeros, ones, longer, _ = _Branch(found["string"].to_numpy(), found["uses"].to_numpy()).levels[-1]
+        return pa.Table.from_arrays([*map(pa.array, (ids, zeros, ones, longer))], ["id", "zeros", "ones", "longer"])
+
+    levels = [stored(strings.groupBy("bucket").applyInArrow(up, "id bigint, zeros double, ones double, longer double").select(
+        F.shiftright("id", 8).alias("context"), F.col("id").bitwiseAND(255).alias("node"), "zeros", "ones", "longer"), "contexts")]
+    own, longer = _estimate(F.col("zeros"), F.col("ones"), F.log), F.col("longer")
     mixed = F.greatest(own, longer) + F.log1p(F.exp(-F.abs(own - longer))) - math.log(2)
-    for _ in range(depth):
+    for _ in range(depth - 2):
         levels.append(stored(levels[-1].groupBy(F.shiftright("context", 8).alias("context"), "node").agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"),
-            F.sum(F.coalesce(mixed, own)).alias("longer")), "contexts"))
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum(mixed).alias("longer")), "contexts"))
 
     # From the empty context down: what the shorter contexts add, the share left for longer ones, the latest estimate.
-    share = F.coalesce(1 / (1 + F.exp(longer - own)), F.lit(1.0))
-    seen = F.col("zeros") + F.col("ones")
-    above = None
+    share, seen, above = 1 / (1 + F.exp(longer - own)), F.col("zeros") + F.col("ones"), None
     for level in reversed(levels):
         nodes = level.select("context", "node", share.alias("share"),
                              F.when(seen > 0, (F.col("ones") + 0.5) / (seen + 1)).alias("estimate"))
         if above is None:
-            nodes = nodes.withColumns({"sum": F.lit(0.0), "left": F.lit(1.0), "last": F.lit(0.5)})
+            nodes = nodes.withColumns({"total": F.lit(0.0), "left": F.lit(1.0), "last": F.lit(0.5)})
         else:
             nodes = nodes.withColumn("shorter", F.shiftright("context", 8)).join(
                 above.withColumnRenamed("context", "shorter"), ["shorter", "node"])
         estimate = F.coalesce("estimate", "last")
-        above = nodes.select("context", "node", (F.col("sum") + F.col("left") * F.col("share") * estimate).alias("sum"),
+        above = nodes.select("context", "node", (F.col("total") + F.col("left") * F.col("share") * estimate).alias("total"),
                              (F.col("left") * (1 - F.col("share"))).alias("left"), estimate.alias("last"))
-    # A context has 255 decisions at most.
-    decisions = above.groupBy("context").agg(F.map_from_entries(F.collect_list(F.struct("node", "sum"))).alias("one"))
-    logs = " + ".join(f"log10(if((byte >> {7 - at}) & 1 = 1, p{at}, 1 - p{at}))" for at in range(8))
-    return strings.withColumns({"context": F.shiftright("string", 8), "byte": F.col("string").bitwiseAND(255).cast("int")}).join(
-        decisions, "context").select("string", "byte", *[
-            F.expr(f"one[cast((1 << {at}) | (byte >> {8 - at}) as short)]").alias(f"p{at}") for at in range(8)]).select(
-        "string", F.expr(logs).alias("log_p"))
+
+    def down(found, shared):
+        import pyarrow as pa
+
+        strings = found["string"].to_numpy()
+        known = [shared[name].to_numpy() for name in ("id", "total", "left", "last")]
+        log_p = _Branch(strings, found["uses"].to_numpy()).log_p(*known) if len(strings) else np.zeros(0)
+        return pa.Table.from_arrays([pa.array(strings), pa.array(log_p)], ["string", "log_p"])
+
+    above = above.select(F.pmod(F.xxhash64("context"), F.lit(buckets)).alias("bucket"),
+                         (F.shiftleft("context", 8) + F.col("node")).alias("id"), "total", "left", "last")
+    return strings.groupBy("bucket").cogroup(above.groupBy("bucket")).applyInArrow(down, "string bigint, log_p double")
 
 
 def score_texts(docs: DataFrame, depth: int = DEPTH, slice_bytes: int = SLICE_BYTES) -> DataFrame:

@@ -47,12 +47,19 @@ NUMERIC_PROFILE_SCHEMA = T.StructType([
     T.StructField("max", T.DoubleType(), True)])
 
 
+def _profiled(long: DataFrame, columns, extra_aggs: dict):
+    """Exact quartiles and other aggregates of every column, also of those without a row."""
+    qs, stats = exact_quantiles(long, "column_name", "v", QUARTILES, extra_aggs=extra_aggs)
+    nothing = dict.fromkeys(extra_aggs) | {"count": 0}
+    return ({c: qs.get(c, [None] * len(QUARTILES)) for c in columns}, {c: stats.get(c, nothing) for c in columns})
+
+
 def describe_numeric(df: DataFrame, columns=None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per numeric
     column, over present values (NULL and NaN are missing)."""
     columns = list(columns) if columns is not None else numeric_columns(df)
     long = _stack(df, columns, lambda c: nan_to_null(c.cast("double")))
-    qs, stats = exact_quantiles(long, "column_name", "v", QUARTILES, extra_aggs={
+    qs, stats = _profiled(long, columns, {
         "count": F.count("v"), "mean": F.avg("v"), "std": F.stddev_samp("v"),
         "min": F.min("v"), "max": F.max("v")})
     rows = [(c, stats[c]["count"], stats[c]["mean"], stats[c]["std"], stats[c]["min"], *qs[c],
@@ -96,7 +103,7 @@ def describe_temporal(df: DataFrame, columns=None) -> DataFrame:
     import datetime as dt
     columns = list(columns) if columns is not None else timestamp_columns(df)
     long = _stack(df, columns, lambda c: F.unix_micros(c.cast("timestamp")))
-    qs, stats = exact_quantiles(long, "column_name", "v", QUARTILES, extra_aggs={
+    qs, stats = _profiled(long, columns, {
         "count": F.count("v"), "sum": F.sum(F.col("v").cast("decimal(38,0)")),
         "min": F.min("v"), "max": F.max("v")})
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -133,7 +140,7 @@ def _numeric_and_temporal(df: DataFrame, num_cols, time_cols):
                          F.unix_micros(F.col(f"`{c}`").cast("timestamp")).cast("double").alias("v"))
                 for c in time_cols])
     long = df.select(F.inline(F.array(*cells)))
-    qs, st = exact_quantiles(long, "column_name", "v", QUARTILES, extra_aggs={
+    qs, st = _profiled(long, [*num_cols, *time_cols], {
         "count": F.count("v"), "mean": F.avg("v"), "std": F.stddev_samp("v"),
         # exact decimal sums only for timestamps (microseconds are integers)
         "sum": F.sum(F.when(F.col("g").isin(*time_cols) if time_cols else F.lit(False),

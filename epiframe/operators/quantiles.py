@@ -194,6 +194,6 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs=(0.25, 0.5, 0.75),
         for q in qs:
             a, b, frac = _ranks(n, q)
             va, vb = result[(g, a)], result[(g, b)]
-            vals.append(va + (vb - va) * frac)
+            vals.append(va + (vb - va) * frac if frac and va != vb else va)  # infinities have no difference
         out[g] = vals
     return out, extras

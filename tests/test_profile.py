@@ -90,3 +90,19 @@ def test_summary_matches_the_separate_profiles(spark, sf001):
     for r in P.PR.describe_temporal(facts).collect():
         got = rows[("temporal", r.column_name)]
         assert int(got["count"]) == r["count"]
+
+
+def test_infinite_values_and_empty_tables(spark):
+    from epiframe.operators import profile as P
+    from epiframe.operators.coverage import value_anomalies
+    schema = "location_key string, date string, indicator string, value double, record_id long, created_at timestamp"
+    facts = spark.createDataFrame([("a", "2023-01-01", "x", v, i, None) for i, v in enumerate([1.0, 2.0, 3.0, 4.0, float("inf")])],
+                                  schema)
+    assert [row.value for row in value_anomalies(facts).collect()] == [float("inf")]
+    row, = P.describe_numeric(facts, ["value"]).collect()
+    assert (row.p25, row.p50, row.p75, row.max) == (2.0, 3.0, 4.0, float("inf"))
+    empty = facts.limit(0)
+    for found in (P.describe_numeric(empty), P.describe_temporal(empty)):
+        assert {(row["count"], row.mean, row.min, row.p25, row.max) for row in found.collect()} == {(0, None, None, None, None)}
+    assert P.summary_report(empty).where("section != 'indicator'").count() == 6
+    assert value_anomalies(empty).collect() == []

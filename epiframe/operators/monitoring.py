@@ -109,3 +109,25 @@ def compare_with_previous_run(history: DataFrame) -> DataFrame:
     return (runs.join(days, same, "left").withColumn("previous_seconds", previous)
             .select("run_id", "stage", "started_at", "source", "row_count", "column_count", "seconds",
                     "previous_seconds", F.try_divide("seconds", "previous_seconds").alias("ratio")))
+
+
+def merged_spans(spans: DataFrame, keys, gap: str = "10 minutes") -> DataFrame:
+    """Join spans (keys, burst_start, burst_end, denials) that start less than `gap` after those before end."""
+    order = Window.partitionBy(*keys).orderBy("burst_start", "burst_end")
+    before = F.max("burst_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("burst_start") >= before + F.expr(f"interval {gap}"), F.lit(False))
+    return (spans.withColumn("_apart", apart.cast("int")).withColumn("_burst", F.sum("_apart").over(order))
+            .groupBy(*keys, "_burst").agg(F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"),
+                                          F.sum("denials").alias("denials")).drop("_burst"))
+
+
+def denial_spans(denied: DataFrame, gap: str = "10 minutes") -> DataFrame:
+    """Per user, the longest runs of denied events (event_id, ts, user_id), each
+    less than `gap` after the one before; a run may be a single event.
+
+    Runs are found by user and day first and joined across days afterwards, so
+    a user with a large share of all events isn't sorted in one task.
+    """
+    single = denied.select("user_id", F.to_date("ts").alias("_day"), F.col("ts").alias("burst_start"),
+                           F.col("ts").alias("burst_end"), F.lit(1).cast("long").alias("denials"))
+    return merged_spans(merged_spans(single, ("user_id", "_day"), gap).drop("_day"), ("user_id",), gap)

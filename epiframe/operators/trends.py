@@ -118,3 +118,22 @@ def lagged_correlation(facts: DataFrame, population: DataFrame, x: str = "string
              .agg(F.count(F.lit(1)).alias("pairs"), F.when(varies, F.corr("x", "y")).alias("correlation")))
     every = facts.sparkSession.range(max_lag + 1).select(F.col("id").cast("int").alias("lag_days"))
     return every.join(F.broadcast(found), "lag_days", "left").fillna(0, ["pairs"])
+
+
+def gender_risk_ratio(latest: DataFrame) -> DataFrame:
+    """Confirmed-case rates of men and women per country, and their risk ratio.
+
+    Takes the latest value per location and indicator. The Mantel-Haenszel
+    ratio weighs the comparison within each location, so it doesn't follow
+    where more men or women live. Above 1, men are at higher risk. Locations
+    need all four figures above 0, and no more cases than people.
+    """
+    names = {"cumulative_confirmed_male": "m", "cumulative_confirmed_female": "f", "population_male": "pm", "population_female": "pf"}
+    figures = latest.where(F.col("indicator").isin(*names)).groupBy("location_key").agg(
+        *[F.max(F.when(F.col("indicator") == name, F.col("value"))).alias(short) for name, short in names.items()])
+    m, f, pm, pf = map(F.col, names.values())
+    usable = figures.where((m > 0) & (f > 0) & (m <= pm) & (f <= pf))
+    return usable.groupBy(F.substring_index("location_key", "_", 1).alias("country_code")).agg(
+        F.count("*").alias("locations"), (F.sum(m) / F.sum(pm) * 100000).alias("male_rate"),
+        (F.sum(f) / F.sum(pf) * 100000).alias("female_rate"),
+        (F.sum(m * pf / (pm + pf)) / F.sum(f * pm / (pm + pf))).alias("risk_ratio"))

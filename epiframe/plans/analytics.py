@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.operators import load_profiles as LP
 from epiframe.operators import sketches as SK
 from epiframe.operators import trends as TR
 from epiframe.operators.mutations import compact_latest
@@ -13,6 +14,7 @@ from epiframe.plans import reports as RP
 from epiframe.plans.sql_parts import ENRICHED_CTE, day, key, nan_null
 from epiframe.plans.tables import STORED_FACTS_DEDUP_SQL
 from epiframe.sources.tables import read_named
+from epiframe.sources.workspace import fresh_dir
 
 VACCINATION_CASE_CORRELATION_SQL = f"""WITH r AS ({RP.PER_CAPITA_RATES_SQL}),
 k AS (SELECT * FROM r WHERE confirmed_per_100k IS NOT NULL AND vaccinated_share IS NOT NULL)
@@ -107,3 +109,26 @@ def policy_lag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     people = latest_value_per_location(facts.where(F.col("indicator") == "population"))
     compared = facts.where(F.col("indicator").isin("stringency_index", "new_confirmed"))
     return TR.lagged_correlation(compact_latest(compared), people)
+
+
+GENDER_RISK_RATIO_SQL = f"""WITH l AS ({RP.LATEST_VALUE_PER_LOCATION_SQL}),
+p AS (SELECT location_key, max(value) FILTER (WHERE indicator = 'cumulative_confirmed_male') AS m,
+        max(value) FILTER (WHERE indicator = 'cumulative_confirmed_female') AS f,
+        max(value) FILTER (WHERE indicator = 'population_male') AS pm,
+        max(value) FILTER (WHERE indicator = 'population_female') AS pf FROM l GROUP BY location_key)
+SELECT split_part(location_key, '_', 1) AS country_code, count(*) AS locations,
+  sum(m) / sum(pm) * 100000 AS male_rate, sum(f) / sum(pf) * 100000 AS female_rate,
+  sum(m * pf / (pm + pf)) / sum(f * pm / (pm + pf)) AS risk_ratio
+FROM p WHERE m > 0 AND f > 0 AND m <= pm AND f <= pf GROUP BY 1"""
+
+
+def gender_risk_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Men's risk of a confirmed case beside women's, per country."""
+    return TR.gender_risk_ratio(latest_value_per_location(read_named(spark, tables_dir, "indicator_facts")))
+
+
+def load_profile_history(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Approximate profile of the stored facts as of every load, from one stored profile per load."""
+    dest = dest or fresh_dir(spark, "load-profiles")
+    LP.profile_loads(read_named(spark, tables_dir, "indicator_facts")).write.mode("append").parquet(dest)
+    return LP.profile_history(spark.read.parquet(dest))

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators import crypto as C
+from epiframe.operators import envelope as E
 from epiframe.operators import governance as G
 from epiframe.sources.catalog import GOVERNED_DDL, create_table, replace_contents
 from epiframe.sources.tables import read_named
-from epiframe.sources.workspace import shared_root
+from epiframe.sources.workspace import fresh_dir, shared_root
 
 
 def _member_sql(user: str, group: str) -> str:
@@ -113,3 +114,17 @@ def create_governed_table(spark: SparkSession, tables_dir: str, namespace: str =
     location = f"{shared_root(spark)}/catalog/{namespace}/{table}"
     qualified = create_table(spark, namespace, table, GOVERNED_DDL, location)
     return replace_contents(spark, qualified, read_named(spark, tables_dir, "governed_facts"))
+
+
+def envelope_key_rotation(spark: SparkSession, tables_dir: str, first_key: str = "k2023b", dest: str | None = None) -> DataFrame:
+    """Encrypt sensitive text under a data key per region, then move the data
+    keys from `first_key` to the active master key. The texts are written once."""
+    dest = dest or fresh_dir(spark, "envelope")
+    rows, keyring = read_named(spark, tables_dir, "governed_facts"), read_named(spark, tables_dir, "keyring")
+    E.new_data_keys(rows, keyring, first_key).write.parquet(f"{dest}/data-keys-1")
+    keys = spark.read.parquet(f"{dest}/data-keys-1")
+    E.encrypt_by_group(rows.select("id", "region", "sensitive_data"), keys, keyring).write.parquet(f"{dest}/texts")
+    E.change_master_key(keys, keyring, C.active_key_id(keyring)).write.parquet(f"{dest}/data-keys-2")
+    keys = spark.read.parquet(f"{dest}/data-keys-2").withColumnRenamed("region", "_region")
+    return spark.read.parquet(f"{dest}/texts").join(keys, F.col("region").eqNullSafe(F.col("_region"))).select(
+        "id", "region", "sensitive_enc", "wrapped_key", "master_key_id")

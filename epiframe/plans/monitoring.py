@@ -24,6 +24,13 @@ p AS (SELECT *, last_value(seconds IGNORE NULLS) OVER (PARTITION BY source, stag
 SELECT run_id, stage, started_at, source, row_count, column_count, seconds, previous_seconds,
   CASE WHEN previous_seconds <> 0 THEN seconds / previous_seconds END AS ratio FROM p"""
 
+DENIED_BURST_ALERTS_SQL = """WITH e AS (SELECT DISTINCT ON (event_id) user_id, ts FROM access_log WHERE outcome = 'denied'),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER w >= INTERVAL 10 MINUTE, false)::INT AS apart FROM e
+      WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+b AS (SELECT *, sum(apart) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS burst FROM g)
+SELECT user_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS denials FROM b
+GROUP BY user_id, burst HAVING count(*) >= 3"""
+
 
 def audit_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per user, action and outcome, with first and last time."""

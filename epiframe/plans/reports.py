@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiframe.operators import reports as R
+from epiframe.operators.matching import closest_names
 from epiframe.operators.mutations import upsert
 from epiframe.operators.nearest import nearest_city_search
 from epiframe.plans.sql_parts import ENRICHED_CTE, day, key, nan_null
@@ -229,3 +231,10 @@ def correction_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     cities = read_named(spark, tables_dir, "city_points")
     corrected = upsert(facts, changes, next_record_id=0)
     return R.correction_impact(R.enriched_facts(facts, cities), R.enriched_facts(corrected, cities))
+
+
+def country_name_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closest country with a known population for each country that the vaccination report drops."""
+    population = read_named(spark, tables_dir, "country_population")
+    dropped = R.unmatched_countries(_enriched(spark, tables_dir), population).where(F.col("side") == "no_population")
+    return closest_names(dropped, population)

@@ -40,3 +40,20 @@ def test_event_dedup_stream_across_restart(spark):
     A.start_event_dedup(A.access_stream(spark, f"{run}/in/*"), f"{run}/out", f"{run}/ckpt").awaitTermination()
     ids = sorted(r.event_id for r in spark.read.parquet(f"{run}/out").collect())
     assert ids == [1, 2, 3]
+
+
+def test_late_events_join_bursts(spark):
+    run, t, m = fresh_dir(spark, "bursts-test"), dt.datetime(2023, 3, 1, 23, 58), dt.timedelta(minutes=1)
+
+    def arrive(name, *events):
+        _drop(spark, [(i, t + minute * m, user, "read", outcome, "API") for i, minute, user, outcome in events], f"{run}/in/{name}")
+        A.start_burst_alerts(A.access_stream(spark, f"{run}/in/*"), f"{run}/bursts", f"{run}/ckpt").awaitTermination()
+        return sorted(((row.user_id, (row.burst_start - t) / m, (row.burst_end - t) / m, row.denials)
+                       for row in A.read_burst_alerts(spark, f"{run}/bursts").collect()), key=str)
+
+    first = arrive("a", (1, 0, "u1", "denied"), (2, 2, "u1", "denied"), (3, 4, "u1", "denied"), (4, 5, "u1", "ok"),
+                   (5, 20, "u1", "denied"), (6, 29, "u1", "denied"), (7, 38, "u1", "denied"), (8, 0, None, "denied"))
+    assert first == [("u1", 0, 4, 3), ("u1", 20, 38, 3)]  # across midnight, as one alert
+    assert arrive("b", (3, 4, "u1", "denied"), (9, 100, "u2", "denied")) == first  # a repeat and another user
+    assert arrive("c", (10, 12, "u1", "denied"), (11, 1, None, "denied"), (12, 2, None, "denied")) == [
+        ("u1", 0, 38, 7), (None, 0, 2, 3)]

@@ -10,6 +10,7 @@ as encoding the whole document.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
@@ -37,7 +38,6 @@ class UnitEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings are ordinary text here
         self.size = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
         self._repeated: set[str] = set()
@@ -79,6 +79,12 @@ def encoder(path: str) -> UnitEncoder:
     return _encoders[path]
 
 
+def forget_encoders() -> None:
+    """Free the encoders of this Python worker, with all units that they know."""
+    _encoders.clear()
+    gc.collect()
+
+
 def slices(texts: list[str | None], size: int = 1_000_000):
     """Ranges of rows holding about `size` characters, so memory doesn't follow the batch."""
     start = total = 0

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from epiframe.llm.byte_pairs import encoder, slices
+from epiframe.llm.byte_pairs import encoder, forget_encoders, slices
 
 OPEN_SEQUENCES = 4096
 SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, offset bigint, tokens binary"
@@ -66,7 +66,7 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048, end_id: int = 0,
-                   open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
+                   open_sequences: int = OPEN_SEQUENCES, keep_encoder: bool = True) -> DataFrame:
     """Pack every document of (doc_id, text) and return one row per piece.
 
     A document is its token ids followed by `end_id`; only documents longer
@@ -75,7 +75,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     holds its ids as little-endian unsigned 32-bit integers. Null and empty
     texts become a piece with the end id alone; repeated rows are packed
     separately; other columns are ignored; an empty table gives no rows.
-    Without a path, the byte-level tokenizer in TOKENIZER_DIR is used.
+    Without a path, the byte-level tokenizer in TOKENIZER_DIR is used. Its
+    encoder stays in memory for later tasks unless `keep_encoder` is false,
+    which is slower and leaves the memory to the stages that follow.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     end = int(end_id).to_bytes(4, "little")
@@ -95,6 +97,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
                 rows = [(doc_id, i, start, length, *packed.place(length), ids[4 * start:4 * (start + length)])
                         for doc_id, i, start, length, ids in pieces]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
+        if not keep_encoder:
+            del encode
+            forget_encoders()
 
     import pyarrow as pa
 

@@ -40,7 +40,6 @@ def docs(spark, texts):
 @pytest.fixture(scope="module")
 def ids(texts):
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     return {i: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4") for i, text in texts.items()}
 
 

@@ -48,7 +48,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The documents are packed in the order in which they were written, so the
     sequences follow the mixture when they are read by sequence_id.
     """
-    return packing.pack_documents(numbered(docs, "_row").orderBy("_row"))
+    return packing.pack_documents(numbered(docs, "_row").orderBy("_row"), keep_encoder=False)
 
 
 STAGES = [

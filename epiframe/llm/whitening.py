@@ -28,6 +28,7 @@ INNER_STEPS = 6
 LARGEST_SUBSPACE = 40
 TOLERANCE = 1e-13  # of a residual, relative to the largest eigenvalue
 MOST_STEPS = 300
+FILE_ROWS = 50_000
 NO_VARIANCE = 1e-10  # eigenvalues below this share of the largest are rounding errors
 
 
@@ -176,7 +177,9 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     first = rows.select(F.size("x")).first()
     if first is None:
         return rows.sparkSession.createDataFrame([], output)
-    fit, size = stored(rows.select("x").distinct(), "distinct-vectors"), first[0]
+    # Every task of a pass returns a whole block of sums, so small tables are kept in few files.
+    files, size = 1 + rows.count() // FILE_ROWS, first[0]
+    fit = stored(rows.select("x").distinct().coalesce(files), "distinct-vectors")
     n, sums = _moments(fit, size)
     mean = np.array([total / n for total in sums])
     product = _products(fit, mean, n)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from epiframe.llm.storage import stored
 
 DEPTH = 5  # preceding bytes, from 2 to 6: a byte and its context are kept in one integer
-SLICE_BYTES = 32_000_000
+SLICE_BYTES = 64_000_000
 BUCKET_STRINGS = 500_000  # worked off together
 END = b"\n"
 
@@ -57,7 +57,9 @@ def byte_strings(texts: list[bytes], depth: int = DEPTH) -> np.ndarray:
 
 
 def _sliced(docs: DataFrame, slice_bytes: int) -> DataFrame:
-    """The normalised texts, in slices of about `slice_bytes`."""
+    """The normalised texts, in slices of up to about `slice_bytes`."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    docs = docs.coalesce(max(1 + size // slice_bytes, docs.sparkSession.sparkContext.defaultParallelism))
 
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa

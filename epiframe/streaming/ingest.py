@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from epiframe.defaults import AUDIT_COLUMNS, DEFAULT_USER, LONG_COLUMNS
 from epiframe.operators.joins import null_safe_on
 from epiframe.operators.reshape import wide_to_long
+from epiframe.operators.stamping import numbered
 from epiframe.sources.tables import path_exists, read_table
 from epiframe.sources.wide import WIDE_SCHEMA, read_options, typed_wide
 from epiframe.sources.workspace import shared_root
@@ -24,10 +24,6 @@ STORED_SCHEMA = ("location_key string, date string, latitude double, longitude d
                  "value double, created_at timestamp, updated_at timestamp, record_id bigint, "
                  "commit_dt timestamp, user_id string, source string, batch_id bigint")
 
-# monotonically_increasing_id() keeps the row's place in its partition below this bit.
-_PLACE_BITS = 33
-
-
 def wide_stream(spark: SparkSession, source_dir: str, schema: T.StructType = WIDE_SCHEMA, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The wide files arriving in `source_dir`, read like `read_wide` does.
@@ -57,20 +53,6 @@ def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(old, null_safe_on(rows, old, LONG_COLUMNS), "left_anti")
 
 
-def numbered(rows: DataFrame, first_id: int) -> DataFrame:
-    """Add `record_id`, without gaps from `first_id`.
-
-    `rows` must be checkpointed, so that its partitions stay as they are: the
-    rows before each partition are counted first, one small row a partition.
-    """
-    placed = rows.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = placed.groupBy("_part").count().select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
-    place = F.col("_place").bitwiseAND(F.lit(2 ** _PLACE_BITS - 1))
-    return (placed.join(F.broadcast(starts), "_part")
-            .select(*rows.columns, (F.lit(first_id) + F.col("_start") + place).alias("record_id")))
-
-
 def store_batch(wide: DataFrame, batch_id: int, table_path: str, user_id: str = DEFAULT_USER,
                 source: str = "stream") -> None:
     """Store the long rows of one batch that the table lacks.

@@ -10,13 +10,15 @@
    a sampled position is measured; from one position to the next it shrinks
    by one until the next sample. Streaming over the text so gives its matching
    statistics, and positions that match `length` bytes or more are marked.
-3. Names with very many different stretches would fill one index. Their
-   strings are spread over the cluster and grouped by their text instead.
+3. Names with very many different stretches would fill one index. They are
+   divided by the text beside the gram, before it or behind it, until each
+   group fits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -169,28 +171,48 @@ def _index(found, length: int):
     return pd.concat(marked)
 
 
-def _compared(crowded: DataFrame, length: int) -> DataFrame:
-    """Marked positions among stretches of crowded names, found by grouping their texts.
+def _halves(crowded: DataFrame, length: int) -> DataFrame:
+    """Two rows for a stretch: the strings that reach far to the left of the text they share, and those that reach far right.
 
-    Stretches are cut at fixed distances from the gram that names them, so
-    equal strings are cut alike: first into 16 strings each, then, where the
-    pieces aren't equal as a whole, into single strings.
+    All strings of a stretch hold its core, `width` bytes from `before` on.
+    With `spare` bytes beside the core, a string holds either half of them
+    before it or half of them behind it. Either makes a longer core, named by its text.
     """
-    marked = []
-    for step in (16, 1):
-        block = F.explode(F.sequence(F.floor((F.col("lead") - F.col("count") + 1) / step), F.floor(F.col("lead") / step)))
-        low = F.greatest(F.lit(0), F.col("lead") - F.col("block") * step - (step - 1))
-        high = F.least(F.col("count") - 1, F.col("lead") - F.col("block") * step)
-        pieces = stored(crowded.withColumn("block", block).withColumns({"low": low, "high": high}).select(
-            "doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("high") - F.col("low") + 1).alias("count"),
-            (F.col("lead") - F.col("low")).alias("lead"), F.substring(
-                "part", (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low") + length).cast("int")).alias("part")),
-            "pieces")
-        groups = stored(pieces.groupBy("part").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "count", "lead")).alias("one")), "distinct-pieces")
-        marked.append(pieces.join(groups.where("n > 1").select("part"), "part", "left_semi").select("doc_id", "start", "count"))
-        crowded = groups.select("one.*", "part")
-    return marked[0].unionByName(marked[1])
+    spare = length - F.col("width")
+    behind = F.ceil(spare / 2).cast("long")
+    ahead = spare + 1 - behind
+    none = F.lit(0).cast("long")
+    first = F.greatest(none, F.col("before") + F.col("width") + ahead - length)
+    left = F.struct(none.alias("low"), F.least(F.col("count") - 1, F.col("before") - behind).alias("high"),
+                    (F.col("before") - behind).alias("core"), (F.col("width") + behind).alias("width"))
+    right = F.struct(first.alias("low"), (F.col("count") - 1).alias("high"), F.col("before").alias("core"),
+                     (F.col("width") + ahead).alias("width"))
+    rows = crowded.select("doc_id", "start", "part", F.inline(F.array(left, right))).where("low <= high")
+    return rows.select(
+        F.xxhash64(F.substring("part", (F.col("core") + 1).cast("int"), F.col("width").cast("int"))).alias("name"),
+        "doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("high") - F.col("low") + 1).alias("count"),
+        (F.col("core") - F.col("low")).alias("before"), "width",
+        F.substring("part", (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low") + length).cast("int")).alias("part"))
+
+
+def _divided(crowded: DataFrame, length: int, most_stretches: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Positions settled as equal stretches, and stretches in groups small enough for an index.
+
+    Groups are divided by longer and longer cores. At the latest, a core is
+    as long as a string; then all strings of the group are equal.
+    """
+    equal, small = [], []
+    while not crowded.isEmpty():
+        halves = stored(_halves(crowded, length), "stretch-halves")
+        texts = stored(halves.groupBy("name", "part").agg(
+            F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "count", "before", "width")).alias("one")), "distinct-halves")
+        equal.append(halves.join(texts.where("n > 1").select("name", "part"), ["name", "part"], "left_semi").select(
+            "doc_id", "start", "count"))
+        names = texts.groupBy("name").agg(F.count("*").alias("texts")).where("texts > 1")
+        rest = stored(texts.select("name", "one.*", "part").join(stored(names, "open-halves"), "name"), "open-stretches")
+        small.append(rest.where(F.col("texts") <= most_stretches))
+        crowded = rest.where(F.col("texts") > most_stretches)
+    return equal, small
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, most_stretches: int = MOST_STRETCHES) -> DataFrame:
@@ -209,12 +231,16 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, most_stretches: int
         "name", (F.col("texts") > most_stretches).alias("crowded"))
     wanted = groups.join(stored(names, "open-names"), "name").select("name", "first.*", "count", "crowded")
     parts = stored(_texts(docs, wanted, length), "stretch-texts")
-    size = parts.where("not crowded").agg(F.coalesce(F.sum(F.octet_length("part")), F.lit(0))).first()[0]
+    crowded = parts.where("crowded").select("doc_id", "start", "count", "part", F.col("lead").alias("before"),
+                                            F.lit(GRAM).cast("long").alias("width"))
+    settled, small = _divided(crowded, length, most_stretches)
+    columns = ["name", "doc_id", "start", "part"]
+    open_parts = reduce(DataFrame.unionByName, [x.select(columns) for x in (parts.where("not crowded"), *small)])
+    size = open_parts.agg(F.coalesce(F.sum(F.octet_length("part")), F.lit(0))).first()[0]
     buckets = 1 + size // (1 << INDEX_BITS - 1)
-    indexed = parts.where("not crowded").groupBy(F.pmod(F.xxhash64("name"), F.lit(buckets))).applyInPandas(
+    indexed = open_parts.groupBy(F.pmod(F.xxhash64("name"), F.lit(buckets))).applyInPandas(
         lambda found: _index(found, length), "doc_id bigint, start bigint, count bigint")
-    return equal.select("doc_id", "start", "count").unionByName(indexed).unionByName(
-        _compared(parts.where("crowded"), length))
+    return reduce(DataFrame.unionByName, [equal.select("doc_id", "start", "count"), indexed, *settled])
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, most_stretches: int = MOST_STRETCHES) -> DataFrame:

@@ -11,8 +11,10 @@ tree of their site, the merged element trees of all its pages:
   entropy of each text's spread over the pages, to the same base.
 
 Branches of low importance, which look and read the same all over the site,
-are removed from each page. Pages with the same text count once. A marked
-article of which nothing would remain stays whole.
+are removed from each page. Within a marked article, whole containers are
+judged, not single headings or paragraphs, which may well recur. Pages with the
+same text count once, and sites of one or two pages lose nothing. A marked article of
+which nothing would remain stays whole.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from epiframe.llm.storage import stored
 
 MIN_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
+MIN_PAGES = 3  # two pages that share a text say little about their site
 
 _TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
@@ -42,8 +45,11 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "mark", "q", "ruby", "rb", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var", "wbr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that hold a piece of text. In an article they are judged with the element around them.
+PIECES = HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre", "figcaption", "caption", "tr", "td", "th", "br", "hr"}
 MAIN = {"article", "main"}
-# Parts of a page that are not its article, by element, by role and by words of class or id.
+# Parts of a page that are not its article, by element, by role and by name (see `_aside_names`).
 ASIDE = {"nav", "header", "footer", "aside", "menu", "head", "dialog", "button", "select", "template", "svg",
          "object", "canvas", "audio", "video", "map", "datalist"} | RAW
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "menu", "menubar",
@@ -55,23 +61,40 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
 COMMENT_WORDS = {"comment", "comments", "disqus"}
 
 
+def _aside_names(tag: str, classes: str, name: str) -> set[str]:
+    """The names of ASIDE_WORDS that an element bears.
+
+    A plain container such as a div goes by any word of its classes ("ad-slot")
+    and by its whole id. Sections and pieces of text are named for their subject
+    as well ("ad-hoc", "related-work"), so only a whole class counts there,
+    and for a section a whole id. Headings are always text.
+    """
+    if tag in HEADINGS:
+        return set()
+    words = set(classes.split())
+    if tag not in PIECES:
+        words.add(name)
+        if tag != "section":
+            words.update(_WORD.findall(_LAYOUT.sub("", classes)))
+    return ASIDE_WORDS & words
+
+
 def _role(tag: str, attributes: str) -> tuple[str, str]:
     """("main" | "aside" | "form" | "wrap" | "", the element's name in its path).
 
-    A form or an element with a word of ASIDE_WORDS ("wrap") is an aside within
+    A form or an element with a name of ASIDE_WORDS ("wrap") is an aside within
     an article, but may itself be wrapped around the page's article.
     """
     if not attributes.strip():
         return "main" if tag in MAIN else "form" if tag == "form" else "aside" if tag in ASIDE else "", tag
     found = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
-    names = f"{found.get('class', '')} {found.get('id', '')}".lower()
     style = found.get("style", "").replace(" ", "").lower()
     if tag in MAIN or found.get("role", "").lower() in ("main", "article"):
         role = "main"
     elif tag in ASIDE or found.get("role", "").lower() in ASIDE_ROLES or "display:none" in style:
         role = "aside"
     else:
-        words = ASIDE_WORDS.intersection(_WORD.findall(_LAYOUT.sub("", names)))
+        words = _aside_names(tag, found.get("class", "").lower(), found.get("id", "").strip().lower())
         form = tag == "form" or found.get("role", "").lower() == "form"
         role = "" if tag in ("html", "body") else "aside" if words & COMMENT_WORDS else "wrap" if words else "form" if form else ""
     return role, ".".join([tag, *found.get("class", "").split()])
@@ -90,12 +113,13 @@ def read_blocks(page: str | None) -> tuple[bool, list[tuple[str, str]], list[tup
     page = page or ""
     stack: list[tuple[str, str, int, str]] = []  # (tag, state, wrappers around it, name)
     state, wraps, at = "", 0, 0
-    blocks: list[tuple[str, str, int, list[str]]] = [("", "", 0, [])]  # (path, state, wrappers, text)
+    # (path, path of the element that holds the piece, state, wrappers, text)
+    blocks: list[tuple[str, str, str, int, list[str]]] = [("", "", "", 0, [])]
 
     def text(value: str) -> None:
-        if blocks[-1][1:3] != (state, wraps):
-            blocks.append((blocks[-1][0], state, wraps, []))
-        blocks[-1][3].append(html.unescape(value))
+        if blocks[-1][2:4] != (state, wraps):
+            blocks.append((*blocks[-1][:2], state, wraps, []))
+        blocks[-1][4].append(html.unescape(value))
 
     while tag_found := _TAG.search(page, at):
         if tag_found.start() > at and state != "aside":
@@ -125,17 +149,20 @@ def read_blocks(page: str | None) -> tuple[bool, list[tuple[str, str]], list[tup
                     stack.pop()
                 stack.append((tag, state, wraps, name))
         if tag not in INLINE:
-            blocks.append((">".join(x[3] for x in stack if x[0] not in INLINE), state, wraps, []))
+            path = [x for x in stack if x[0] not in INLINE]
+            holder = max((i for i, x in enumerate(path, 1) if x[0] not in PIECES), default=0)
+            names = [x[3] for x in path]
+            blocks.append((">".join(names), ">".join(names[:holder]), state, wraps, []))
     if at < len(page) and state != "aside":
         text(page[at:])
-    found = [(path, state, wraps, content) for path, state, wraps, parts in blocks if (content := " ".join("".join(parts).split()))]
-    marked = min((wraps for _, state, wraps, _ in found if state == "main"), default=None)
-    fewest = min((wraps for _, _, wraps, _ in found), default=0)
+    found = [(*block, content) for *block, parts in blocks if (content := " ".join("".join(parts).split()))]
+    marked = min((wraps for _, _, state, wraps, _ in found if state == "main"), default=None)
+    fewest = min((wraps for _, _, _, wraps, _ in found), default=0)
     own: list[tuple[str, str]] = []
     others: list[tuple[str, str]] = []
-    for path, state, wraps, content in found:
+    for path, holder, state, wraps, content in found:
         if wraps == fewest if marked is None else wraps == marked if state == "main" else wraps < marked:
-            own.append((path, content))
+            own.append((holder if state == "main" else path, content))
         elif state == "":
             others.append((path, content))
     return marked is not None, own, others
@@ -169,7 +196,7 @@ def node_importance(blocks: DataFrame) -> DataFrame:
         F.avg(F.log("n")).alias("spread"))
     layout = blocks.groupBy(*node, "page").agg(F.count("*").alias("shape")).groupBy(*node, "shape").agg(
         F.count("*").alias("n")).groupBy(node).agg(F.sum("n").alias("found"), F.sum(F.col("n") * F.log("n")).alias("alike"))
-    base = F.nullif(F.log("pages"), F.lit(0.0))  # null for a site of one page, where nothing can be compared
+    base = F.when(F.col("pages") >= MIN_PAGES, F.log("pages"))  # null where there is too little to compare
     presentation = (F.col("found") - F.col("alike") / base) / F.col("pages")
     mixed = (1 - CONTENT_WEIGHT) * presentation + CONTENT_WEIGHT * (1 - F.col("spread") / base)
     return content.join(layout, node).join(pages, "site").select(*node, F.coalesce(mixed, F.lit(1.0)).alias("importance"))

@@ -26,7 +26,7 @@ from epiframe.llm.storage import stored
 
 CELL_ROWS = 2000
 BLOCK_ROWS = 2000
-MAX_CELLS = 4096
+MAX_DOUBLINGS = 12  # at most 4,096 cells to a label
 SAMPLE_ROWS = 20_000
 REACH = 1.0
 
@@ -72,44 +72,61 @@ def linked(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, right_ids:
         left_root, right_root = new_left, new_right
 
 
+def _with_grids(classes: DataFrame, cell_rows: int) -> tuple[DataFrame, list[int]]:
+    """Add `grid`, how often one cell is doubled to suit the label's size; also returns the grids above 0.
+
+    Only the most frequent vector length gets cells; others have grid 0, a single cell.
+    """
+    usual = classes.groupBy("dim").count().orderBy(F.desc("count"), "dim").first()
+    sizes = classes.groupBy("label", "dim").agg(F.count("*").alias("n"))
+    wanted = F.ceil(F.log2(F.col("n") / cell_rows)).cast("int")
+    grid = F.when(F.col("dim") == (usual["dim"] if usual else 0), F.greatest(F.lit(0), F.least(F.lit(MAX_DOUBLINGS), wanted)))
+    grids = stored(sizes.select("label", "dim", F.coalesce(grid, F.lit(0)).alias("grid")), "label-grids")
+    found = [row["grid"] for row in grids.where("grid > 0").select("grid").distinct().collect()]
+    return classes.join(grids, ["label", "dim"]), found
+
+
 def _placed(classes: DataFrame, reach: float, threshold: float, cell_rows: int, sample_rows: int) -> DataFrame:
-    """Each vector in its home cell and in those it visits."""
-    size = classes.groupBy("dim").agg(F.count("*").alias("n"), F.countDistinct("label").alias("labels")).orderBy(
-        F.desc("n")).first()
-    dim = size["dim"] if size else 0
-    wanted = min(MAX_CELLS, -(-size["n"] // (cell_rows * size["labels"]))) if size else 1
-    sample = classes.where(F.col("dim") == dim).orderBy(F.xxhash64("id")).limit(sample_rows).select("vector").collect()
-    start = unit(np.array([row["vector"] for row in sample], dtype=float)) if sample else np.zeros((1, 1))
-    centroids = classes.sparkSession.sparkContext.broadcast(spherical_kmeans(start, min(wanted, len(start))))
+    """Each vector in its home cell and in those it visits.
+
+    Labels of like size share a grid of cells, fitted on a sample of their vectors.
+    """
+    gridded, grids = _with_grids(classes, cell_rows)
+    fitted = {}
+    for grid in grids:
+        sample = gridded.where(F.col("grid") == grid).orderBy(F.xxhash64("id")).limit(sample_rows).select("vector").collect()
+        start = unit(np.array([row["vector"] for row in sample], dtype=float))
+        fitted[grid] = spherical_kmeans(start, min(2 ** grid, len(start)))
+    centroids = classes.sparkSession.sparkContext.broadcast(fitted)
     margin = reach * np.sqrt(2 - 2 * threshold)
 
     def place(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        apart = np.linalg.norm(centroids.value[:, None] - centroids.value, axis=2)
+        apart = {grid: np.linalg.norm(x[:, None] - x, axis=2) for grid, x in centroids.value.items()}
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.slice(at, 2000)
-                dims = part["dim"].to_numpy()
+                of = part["grid"].to_numpy()
                 rows, cells, homes = [], [], []
-                for own in np.unique(dims):
-                    found = np.flatnonzero(dims == own)
-                    if own == centroids.value.shape[1]:
+                for grid in np.unique(of):
+                    found = np.flatnonzero(of == grid)
+                    if grid in apart:
                         values = np.array(part["vector"].take(pa.array(found)).to_pylist(), dtype=float)
-                        near = unit(values) @ centroids.value.T
+                        near = unit(values) @ centroids.value[grid].T
                         home = near.argmax(axis=1)
-                        visits = near.max(axis=1, keepdims=True) - near <= margin * apart[home] + 1e-12
+                        visits = near.max(axis=1, keepdims=True) - near <= margin * apart[grid][home] + 1e-12
                         row, cell = np.nonzero(visits)
-                    else:  # vectors of another length are compared among themselves, in one cell
+                    else:
                         row = np.arange(len(found))
                         home = cell = np.zeros(len(found), dtype=int)
                     rows.append(found[row]), cells.append(cell), homes.append(cell == home[row])
-                taken = part.take(pa.array(np.concatenate(rows)))
+                taken = part.take(pa.array(np.concatenate(rows))).select(["label", "dim", "vector", "id", "copies"])
                 yield pa.RecordBatch.from_arrays(
                     [*taken.columns, pa.array(np.concatenate(cells), pa.int32()), pa.array(np.concatenate(homes))],
                     [*taken.schema.names, "cell", "home"])
 
-    return classes.mapInArrow(place, "label string, dim int, vector array<double>, id bigint, copies bigint, "
+    return gridded.mapInArrow(place, "label string, dim int, vector array<double>, id bigint, copies bigint, "
                                      "cell int, home boolean")
 
 
@@ -121,7 +138,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, reach: float = REA
     `threshold` or more), component_id (the smallest vec_id that links reach)
     and kept (whether it represents its component). Rows with a null label or
     a vector without direction link with nothing; vectors of different
-    lengths never link; an empty table gives no rows. The centroids are fitted
+    lengths never link; an empty table gives no rows. Each label gets cells for
+    its own size, about `cell_rows` vectors each. The centroids of labels of like size are fitted
     on `sample_rows` vectors; every vector is searched. The search is exact
     unless `reach` is below 1; none below the threshold is reported.
     """

@@ -197,6 +197,23 @@ def test_articles_lose_what_their_site_repeats(spark):
     assert {row.page_id: row.text for row in found} == {i: f"Story {i}" for i in range(6)} | {6: "Story 0"}
 
 
+def test_articles_keep_parts_named_for_their_subject(spark):
+    body = ('<h2 id="social-effects">Effects</h2><p class="ad-hoc">Ad hoc</p><section id="related-work">Earlier work</section>'
+            '<h3 class="header">Banner ads</h3>')
+    asides = '<div class="ad-slot">Buy</div><p class="ad">Buy</p><div id="comments">First!</div><section class="related">More</section>'
+    pages = spark.createDataFrame([(1, "http://a.example/", f"<article>{body}{asides}</article>")], "page_id long, url string, html string")
+    assert [row.text for row in page_text.extract_text(pages).collect()] == ["Effects Ad hoc Earlier work Banner ads"]
+
+
+def test_articles_keep_headings_and_bylines_that_recur(spark):
+    page = '<article><h2>Background</h2><p class="byline">By A. Writer</p><p>Story {}</p><div class="box"><p>Read us daily</p></div></article>'
+    pages = [(i, f"http://a.example/{i}", page.format(i)) for i in range(6)]
+    pages += [(10 + i, f"http://b.example/{i}", f'<article><div class="by">By A. Writer</div><p>Story {i}</p></article>') for i in range(2)]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in found} == {i: f"Background By A. Writer Story {i}" for i in range(6)} | {
+        10 + i: f"By A. Writer Story {i}" for i in range(2)}
+
+
 @pytest.mark.parametrize("function", [
     packing.pack_documents, exact_copies.exact_copies, simhash.near_duplicates, repeats.remove_repeats, mixing.mix_sources,
     piece_counts.count_pieces, lambda docs: language.identify_languages(docs, language.learn_profiles(docs))])

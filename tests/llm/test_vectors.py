@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from epiframe.llm.components import connected_components
-from epiframe.llm.vectors import near_vectors
+from epiframe.llm.vectors import _placed, near_vectors
 
 
 def test_components_of_long_paths(spark):
@@ -48,3 +48,13 @@ def test_default_search_misses_no_link_across_borders(spark):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_a_large_label_gets_cells_for_its_own_size(spark):
+    rng = np.random.default_rng(5)
+    rows = [("hot" if i < 4000 else f"l{i % 300}", 16, v.tolist(), i, 1) for i, v in enumerate(rng.normal(size=(5000, 16)))]
+    classes = spark.createDataFrame(rows, "label string, dim int, vector array<double>, id long, copies long")
+    sizes = {(row.label, row.cell): row["count"] for row in _placed(classes, 1.0, 0.98, 250, 2000).where("home").groupBy(
+        "label", "cell").count().collect()}
+    hot = [n for (label, _), n in sizes.items() if label == "hot"]
+    assert sum(hot) == 4000 and len(hot) == 16 and max(hot) < 3 * 250 and len(sizes) == 16 + 300

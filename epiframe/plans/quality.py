@@ -34,14 +34,15 @@ COORDINATE_RANGE_CHECK_SQL = """SELECT * FROM (
 
 _STRIP = "regexp_replace(location_key, '^[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g')"
 
-WIDE_ROW_QUARANTINE_SQL = f"""SELECT * FROM (
-  SELECT *, CASE
+QUARANTINE_REASON_SQL = f"""CASE
     WHEN location_key IS NULL OR {_STRIP} = '' THEN 'null_key'
     WHEN {day('date')} IS NULL THEN 'bad_date'
     WHEN (latitude IS NOT NULL AND NOT isnan(latitude) AND (latitude < -90 OR latitude > 90))
       OR (longitude IS NOT NULL AND NOT isnan(longitude) AND (longitude < -180 OR longitude > 180))
-      THEN 'bad_coordinates' END AS reason
-  FROM observations_wide) WHERE reason IS NOT NULL"""
+      THEN 'bad_coordinates' END"""
+
+WIDE_ROW_QUARANTINE_SQL = f"""SELECT * FROM (
+  SELECT *, {QUARANTINE_REASON_SQL} AS reason FROM observations_wide) WHERE reason IS NOT NULL"""
 
 KEY_NORMALIZATION_COLLISIONS_SQL = f"""SELECT normalized_key, spellings, row_count FROM (
   SELECT {key('location_key')} AS normalized_key, count(DISTINCT location_key) AS spellings,

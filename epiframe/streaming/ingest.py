@@ -24,6 +24,10 @@ STORED_SCHEMA = ("location_key string, date string, latitude double, longitude d
                  "value double, created_at timestamp, updated_at timestamp, record_id bigint, "
                  "commit_dt timestamp, user_id string, source string, batch_id bigint")
 
+NEXT_IDS = "_next_ids"  # Spark leaves folders with an underscore out of a table
+MOST_LISTED_DATES = 1000
+
+
 def wide_stream(spark: SparkSession, source_dir: str, schema: T.StructType = WIDE_SCHEMA, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The wide files arriving in `source_dir`, read like `read_wide` does.
@@ -43,34 +47,55 @@ def wide_stream(spark: SparkSession, source_dir: str, schema: T.StructType = WID
 
 
 def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Long rows that `stored` lacks, NULL equal to NULL. Only stored rows of
-    the days from the first to the last in `rows`, or without a day, are read."""
-    first, last = rows.agg(F.min("date"), F.max("date")).first()
-    same_days = F.col("date").isNull()
-    if first is not None:
-        same_days = same_days | F.col("date").between(first, last)
-    old = stored.where(same_days).select(*LONG_COLUMNS)
+    """Long rows that `stored` lacks, NULL equal to NULL.
+
+    Only the stored rows of the dates in `rows` are read. Dates are text and
+    may be junk: where there are more than a filter should list, the whole span
+    from the first to the last is read.
+    """
+    dates = [row["date"] for row in rows.select("date").distinct().limit(MOST_LISTED_DATES + 1).collect()]
+    if len(dates) > MOST_LISTED_DATES:
+        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        same_dates = F.col("date").isNull() | F.col("date").between(first, last)
+    else:
+        same_dates = F.col("date").isin([date for date in dates if date is not None])
+        if None in dates:
+            same_dates = same_dates | F.col("date").isNull()
+    old = stored.where(same_dates).select(*LONG_COLUMNS)
     return rows.join(old, null_safe_on(rows, old, LONG_COLUMNS), "left_anti")
 
 
+def _next_id(stored: DataFrame, table_path: str, batch_id: int) -> int:
+    """The first free record id, from the note that each batch leaves beside its rows."""
+    spark, notes = stored.sparkSession, f"{table_path}/{NEXT_IDS}"
+    if path_exists(spark, notes):
+        found = spark.read.schema("next_id bigint, batch_id bigint").parquet(notes).where(F.col("batch_id") != batch_id)
+        return found.agg(F.coalesce(F.max("next_id"), F.lit(0))).first()[0]
+    return stored.agg(F.coalesce(F.max("record_id") + 1, F.lit(0))).first()[0]
+
+
 def store_batch(wide: DataFrame, batch_id: int, table_path: str, user_id: str = DEFAULT_USER,
                 source: str = "stream") -> None:
     """Store the long rows of one batch that the table lacks.
 
-    Each batch has its own folder. A batch that runs again after a failure
-    leaves that folder out of the comparison and replaces it.
+    Each batch has its own folder, its files in order of date, so that later
+    batches read only those with their own dates. A batch that runs again after
+    a failure leaves that folder out of the comparison and replaces it.
     """
     spark = wide.sparkSession
     shared_root(spark)
     rows, next_id = wide_to_long(wide).checkpoint(), 0
     if path_exists(spark, table_path):
         stored = spark.read.schema(STORED_SCHEMA).parquet(table_path).where(F.col("batch_id") != batch_id)
-        next_id = stored.agg(F.coalesce(F.max("record_id") + 1, F.lit(0))).first()[0]
+        next_id = _next_id(stored, table_path, batch_id)
         rows = not_stored(rows, stored).checkpoint()
     t = F.current_timestamp()
     stamps = {"created_at": t, "updated_at": t, "commit_dt": t, "user_id": F.lit(user_id), "source": F.lit(source)}
     (numbered(rows, next_id).withColumns(stamps).select(*LONG_COLUMNS, *AUDIT_COLUMNS)
-     .sortWithinPartitions("date").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
+     .repartitionByRange("date", "location_key").sortWithinPartitions("date")
+     .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
+    (rows.agg((F.count("*") + next_id).alias("next_id")).write.mode("overwrite")
+     .parquet(f"{table_path}/{NEXT_IDS}/batch_id={batch_id}"))
 
 
 def start_wide_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,

@@ -3,6 +3,7 @@ import time
 
 from epiframe.sources.workspace import fresh_dir
 from epiframe.streaming import access as A
+from epiframe.streaming import ingest as I
 
 SCHEMA = "event_id long, ts timestamp, user_id string, action string, outcome string, source string"
 
@@ -57,3 +58,24 @@ def test_late_events_join_bursts(spark):
     assert arrive("b", (3, 4, "u1", "denied"), (9, 100, "u2", "denied")) == first  # a repeat and another user
     assert arrive("c", (10, 12, "u1", "denied"), (11, 1, None, "denied"), (12, 2, None, "denied")) == [
         ("u1", 0, 38, 7), (None, 0, 2, 3)]
+
+
+def test_a_batch_reads_only_stored_files_with_its_dates(spark, sf0001, monkeypatch):
+    wide = spark.read.parquet(f"{sf0001}/observations_wide.parquet")
+    table, day = fresh_dir(spark, "ingest-test") + "/facts", wide.where("date like '2023-03-%'").first()["date"]
+    first, second = wide.where("location_key < 'M'"), wide.where(f"date = '{day}'")
+    I.store_batch(first, 0, table)
+    for _ in range(2):  # the second run stands for a retry after a failure
+        I.store_batch(second, 1, table)
+    stored = I.read_ingested(spark, table)
+    expected = I.wide_to_long(first.unionByName(second))
+    assert stored.select(*expected.columns).exceptAll(expected).isEmpty() and stored.count() == expected.count()
+    ids = stored.select("record_id").toPandas().record_id
+    assert sorted(ids) == list(range(len(ids)))
+
+    old = spark.read.schema(I.STORED_SCHEMA).parquet(table)
+    rows = I.wide_to_long(second).checkpoint()
+    plan = I.not_stored(rows, old)._jdf.queryExecution().executedPlan().toString()
+    assert f"EqualTo(date,{day})" in plan or f"In(date, [{day}])" in plan
+    monkeypatch.setattr(I, "MOST_LISTED_DATES", 0)
+    assert I.not_stored(rows, old).isEmpty()

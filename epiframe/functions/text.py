@@ -10,12 +10,13 @@ from epiframe.defaults import NULL_TOKENS
 # Surrounding white space in the Unicode sense (spaces, tabs, newlines,
 # no-break spaces, ...) plus the ASCII separators 0x1c-0x1f, which common
 # string strip functions also remove.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+_EDGE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b)))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_unicode(col: Column) -> Column:
     """Remove surrounding Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(_EDGE_SPACE))
 
 
 def normalize_key(col: Column) -> Column:

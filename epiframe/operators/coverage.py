@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.dates import parse_day
 from epiframe.functions.numeric import is_missing, nan_to_null
 from epiframe.functions.text import normalize_key
+from epiframe.operators.partitions import dealt_by_key
 
 
 def _present(c: str = "value"):
@@ -53,14 +54,16 @@ def load_history(facts: DataFrame) -> DataFrame:
 
 def repeated_fact_keys(facts: DataFrame) -> DataFrame:
     """Canonical (location, day, indicator) keys stored more than once, with
-    distinct present values and distinct loads."""
+    distinct present values and distinct loads. Only the rows of such keys are
+    kept for the distinct counts."""
+    fact = ("location_key", "date", "indicator")
     f = facts.select(normalize_key(F.col("location_key")).alias("location_key"),
                      parse_day(F.col("date")).alias("date"), "indicator",
                      nan_to_null(F.col("value")).alias("value"), "created_at")
-    return (f.groupBy("location_key", "date", "indicator")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("value").alias("distinct_values"),
-                 F.count_distinct("created_at").alias("loads"))
-            .where(F.col("copies") > 1))
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*fact))
+    return (dealt_by_key(f, *fact).withColumn("copies", copies).where(F.col("copies") > 1)
+            .groupBy(*fact, "copies")
+            .agg(F.count_distinct("value").alias("distinct_values"), F.count_distinct("created_at").alias("loads")))
 
 
 def value_anomalies(facts: DataFrame, k: float = 1.5) -> DataFrame:

@@ -17,6 +17,8 @@ from epiframe.defaults import AUDIT_COLUMNS, DEFAULT_SOURCE, DEFAULT_USER, LONG_
 from epiframe.functions.dates import day_text
 from epiframe.functions.numeric import nan_to_null
 from epiframe.functions.text import normalize_key
+from epiframe.operators.joins import split_by_key
+from epiframe.operators.partitions import dealt_by_key
 from epiframe.operators.stamping import load_time_column
 
 MERGE_KEY = ("location_key", "date", "indicator")
@@ -67,7 +69,8 @@ def upsert(facts: DataFrame, changes: DataFrame, next_record_id: int, user_id: s
     When the batch's winners fit the broadcast bound, every join broadcasts
     them (or the matched keys, which are fewer), so the fact table is never
     shuffled and a key holding a large share of the facts costs no straggler
-    task. Larger batches use one full outer join on the key.
+    task. Larger batches use a full outer join on the key with those stored
+    rows that may have a winner; the others pass without a shuffle.
     """
     from epiframe.defaults import BROADCAST_MAX_ROWS
     win = latest_changes(changes, key, ts).select(
@@ -97,10 +100,11 @@ def upsert(facts: DataFrame, changes: DataFrame, next_record_id: int, user_id: s
                               next_id=next_record_id)
         return old.select(*[F.col(c).cast(types[c]) for c in facts.columns]).unionByName(
             add.select(*[F.col(c).cast(types[c]) for c in facts.columns]))
-    j = facts.withColumn("_f_hit", F.lit(True)).join(win, on("", "_c_"), "full_outer")
+    near, far = split_by_key(facts, key, changes.select(*[F.col(k).cast(types[k]) for k in key]), key, changes.count())
+    j = near.withColumn("_f_hit", F.lit(True)).join(win, on("", "_c_"), "full_outer")
     out = _merged_columns(j, facts.columns, key, stored=None, user_id=user_id, source=source,
                           next_id=next_record_id)
-    return out.select(*[F.col(c).cast(types[c]) for c in facts.columns])
+    return out.select(*[F.col(c).cast(types[c]) for c in facts.columns]).unionByName(far)
 
 
 def _merged_columns(j: DataFrame, columns, key, stored, user_id, source, next_id) -> DataFrame:

@@ -150,16 +150,19 @@ def next_record_id(facts: DataFrame) -> int:
     return 0 if m is None else int(m) + 1
 
 
-def compact_latest(facts: DataFrame) -> DataFrame:
+def compact_latest(facts: DataFrame, together=MERGE_KEY) -> DataFrame:
     """One row per canonical (location_key, date, indicator), NULL keys kept as
     their own group: the row from the latest load (created_at), then the
     largest record_id, then the largest value (NULL lowest). Keys are
-    trimmed and lower-cased, dates written back as yyyy-MM-dd, NaN is NULL."""
+    trimmed and lower-cased, dates written back as yyyy-MM-dd, NaN is NULL.
+
+    `together` names those of the three keys by which the rows are shuffled: a
+    later step that groups by these alone needs no shuffle of its own."""
     f = facts.select(normalize_key(F.col("location_key")).alias("location_key"),
                      day_text(F.col("date")).alias("date"), "indicator", "latitude", "longitude",
                      nan_to_null(F.col("value")).alias("value"), "created_at", "record_id")
     order = F.struct("created_at", "record_id", "value", "latitude", "longitude")
-    w = f.groupBy("location_key", "date", "indicator").agg(F.max(order).alias("_k"))
+    w = dealt_by_key(f, *together).groupBy("location_key", "date", "indicator").agg(F.max(order).alias("_k"))
     return w.select("location_key", "date", "indicator", F.col("_k.latitude").alias("latitude"),
                     F.col("_k.longitude").alias("longitude"), F.col("_k.value").alias("value"),
                     F.col("_k.created_at").alias("created_at"), F.col("_k.record_id").alias("record_id"))

@@ -15,6 +15,7 @@ from epiframe.functions.numeric import nan_to_null
 from epiframe.functions.text import normalize_key
 
 SERIES = ("location_key", "indicator")
+from epiframe.operators.partitions import dealt_by_key
 
 
 def present_values(compacted: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def value_revisions(facts: DataFrame, changes: DataFrame) -> DataFrame:
 
     fact = ("location_key", "date", "indicator")
     times = Window.partitionBy(*fact).orderBy("valid_from")
-    one_each = (stated(facts, "updated_at").unionByName(stated(changes, "changed_at"))
+    statements = stated(facts, "updated_at").unionByName(stated(changes, "changed_at"))
+    one_each = (dealt_by_key(statements, *fact)
                 .groupBy(*fact, "valid_from").agg(F.max("value").alias("value")))
     first = F.row_number().over(times) == 1
     starts = one_each.withColumn("_new", first | ~F.lag("value").over(times).eqNullSafe(F.col("value"))).where("_new")

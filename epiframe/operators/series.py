@@ -7,15 +7,17 @@ window stays small however many loads or copies the table holds.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.dates import parse_day
 from epiframe.functions.numeric import nan_to_null
 from epiframe.functions.text import normalize_key
+from epiframe.operators.partitions import dealt_by_key
 
 SERIES = ("location_key", "indicator")
-from epiframe.operators.partitions import dealt_by_key
 
 
 def present_values(compacted: DataFrame) -> DataFrame:
@@ -23,14 +25,19 @@ def present_values(compacted: DataFrame) -> DataFrame:
     return compacted.select(*SERIES, parse_day(F.col("date")).alias("date"), "value").dropna()
 
 
-def reporting_gaps(compacted: DataFrame) -> DataFrame:
+def latest_day(facts: DataFrame) -> dt.date | None:
+    """The latest real day of any row."""
+    return facts.agg(F.max(parse_day(F.col("date")))).first()[0]
+
+
+def reporting_gaps(compacted: DataFrame, snapshot: dt.date | None = None) -> DataFrame:
     """Per series: first and last day with a value, days without one up to the
     snapshot, the longest run of these with its first day (the earliest of
     equal ones), and the days since the last value.
 
-    The snapshot is the latest day of the table, with or without a value.
+    The snapshot is the latest day of the table, with or without a value, unless given.
     """
-    snapshot = compacted.agg(F.max(parse_day(F.col("date")))).first()[0]
+    snapshot = snapshot or latest_day(compacted)
     days = Window.partitionBy(*SERIES).orderBy("date")
     gap = F.date_diff("date", F.lag("date").over(days)) - 1
     run = F.when(gap > 0, F.struct(gap.alias("length"), (-F.unix_date("date") + gap).alias("earliest")))

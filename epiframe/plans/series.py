@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiframe.operators import series as S
 from epiframe.operators.mutations import compact_latest
@@ -50,18 +51,20 @@ SELECT location_key, date, indicator, valid_from, lead(valid_from) OVER (
   PARTITION BY location_key, date, indicator ORDER BY valid_from) AS valid_to, value FROM n WHERE fresh"""
 
 
-def _compacted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compact_latest(read_named(spark, tables_dir, "indicator_facts"))
+def _compacted(facts: DataFrame) -> DataFrame:
+    """The facts that can be part of a series, each series in one partition."""
+    return compact_latest(facts.where(F.col("location_key").isNotNull()), S.SERIES)
 
 
 def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where reporting broke off: each series' longest gap and present silence."""
-    return S.reporting_gaps(_compacted(spark, tables_dir))
+    facts = read_named(spark, tables_dir, "indicator_facts")
+    return S.reporting_gaps(_compacted(facts), S.latest_day(facts))
 
 
 def cleaned_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each location's indicators by day, spikes replaced and short gaps filled."""
-    return S.cleaned_series(_compacted(spark, tables_dir))
+    return S.cleaned_series(_compacted(read_named(spark, tables_dir, "indicator_facts")))
 
 
 def value_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.defaults import REPORT_INDICATORS
 from epiframe.operators import reports as R
 from epiframe.operators.matching import closest_names
 from epiframe.operators.mutations import upsert
@@ -229,6 +230,7 @@ def correction_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the correction batch would change each country's totals. Nothing is written."""
     facts, changes = (read_named(spark, tables_dir, n) for n in ("indicator_facts", "fact_changes"))
     cities = read_named(spark, tables_dir, "city_points")
+    facts, changes = (t.where(F.col("indicator").isin(*REPORT_INDICATORS)) for t in (facts, changes))  # part of the merge key
     corrected = upsert(facts, changes, next_record_id=0)
     return R.correction_impact(R.enriched_facts(facts, cities), R.enriched_facts(corrected, cities))
 

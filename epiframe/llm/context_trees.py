@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 from pyspark import TaskContext
@@ -29,6 +30,9 @@ from epiframe.llm.storage import stored
 DEPTH = 5  # preceding bytes, from 2 to 6: a byte and its context are kept in one integer
 SLICE_BYTES = 64_000_000
 BUCKET_STRINGS = 500_000  # worked off together
+COUNTED_BYTES = 1_000_000  # of texts, counted together: every byte takes about 50 while it is counted
+SCORED_TEXTS = 100
+BATCH_ROWS = 50_000
 END = b"\n"
 
 
@@ -79,45 +83,79 @@ def _sliced(docs: DataFrame, slice_bytes: int) -> DataFrame:
     return docs.mapInArrow(cut, "slice bigint, doc_id bigint, learn boolean, text binary")
 
 
-def _parts(slices: DataFrame, depth: int) -> DataFrame:
-    """The words and byte strings of every slice, with their uses in texts to learn from."""
+class _Uses:
+    """The words and byte strings of one slice with their uses, added up from few texts at a time."""
+
+    def __init__(self, depth: int):
+        self.depth, self.words = depth, Counter()
+        self.strings, self.uses = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def tally(number, rows):
+    def add(self, texts: list[bytes], learn: bool) -> None:
+        words = (word for text in texts for word in text.split())
+        new, times = np.unique(byte_strings(texts, self.depth), return_counts=True)
+        if learn:
+            self.words.update(words)
+            self.words[b""] += len(texts)  # the end of a text counts as a word
+        else:
+            times[:] = 0
+            for word in (b"", *words):
+                self.words.setdefault(word, 0)
+        place = np.searchsorted(self.strings, new)
+        known = place < len(self.strings)
+        known[known] = self.strings[place[known]] == new[known]
+        self.uses[place[known]] += times[known]
+        self.strings = np.insert(self.strings, place[~known], new[~known])
+        self.uses = np.insert(self.uses, place[~known], times[~known])
+
+    def rows(self, number: int) -> Iterator:
+        """(slice, word, string, uses) in small batches."""
         import pyarrow as pa
 
-        words, strings, uses = Counter(), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for low in range(0, len(rows), 2000):
-            for learn in (True, False):
-                texts = [text for wanted, text in rows[low:low + 2000] if wanted == learn]
-                if not texts:
-                    continue
-                found = Counter(word for text in texts for word in text.split())
-                found[b""] = len(texts)  # the end of a text counts as a word
-                new, times = np.unique(byte_strings(texts, depth), return_counts=True)
-                if not learn:
-                    found, times = Counter(dict.fromkeys(found, 0)), np.zeros_like(times)
-                words.update(found)
-                strings, place = np.unique(np.concatenate([strings, new]), return_inverse=True)
-                uses = np.bincount(place, np.concatenate([uses, times]), len(strings)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([number] * len(words), pa.int64()), pa.array(list(words), pa.binary()),
-             pa.nulls(len(words), pa.int64()), pa.array(list(words.values()), pa.int64())], names)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(strings), number)), pa.nulls(len(strings), pa.binary()), pa.array(strings), pa.array(uses)], names)
+        def batch(words, strings, uses):
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(uses), number, np.int64)), words, strings, pa.array(uses, pa.int64())],
+                                              ["slice", "word", "string", "uses"])
+
+        words = iter(self.words.items())
+        while some := list(islice(words, BATCH_ROWS)):
+            yield batch(pa.array([word for word, _ in some], pa.binary()), pa.nulls(len(some), pa.int64()), [uses for _, uses in some])
+        for low in range(0, len(self.strings), BATCH_ROWS):
+            some = self.strings[low:low + BATCH_ROWS]
+            yield batch(pa.nulls(len(some), pa.binary()), pa.array(some), self.uses[low:low + BATCH_ROWS])
+
+
+def _parts(slices: DataFrame, depth: int) -> DataFrame:
+    """The words and byte strings of every slice, with their uses in texts to learn from.
+
+    A task holds these of one slice, and the texts of a small part of it.
+    """
 
     def scan(batches: Iterator) -> Iterator:
-        number, rows = None, []
+        number, found = None, None
+        waiting, size = {True: [], False: []}, 0
+
+        def count():
+            for learn, texts in waiting.items():
+                if texts:
+                    found.add(texts, learn)
+                    texts.clear()
+
         for batch in batches:
-            for own, *row in zip(*(column.to_pylist() for column in batch.columns)):
-                if own != number and rows:
-                    yield from tally(number, rows)
-                    rows = []
-                number = own
-                rows.append(row)
-        if rows:
-            yield from tally(number, rows)
-
-    names = ["slice", "word", "string", "uses"]
+            for low in range(0, len(batch), SCORED_TEXTS):
+                for own, learn, text in zip(*(column.to_pylist() for column in batch.slice(low, SCORED_TEXTS).columns)):
+                    if own != number:
+                        if found:
+                            count()
+                            yield from found.rows(number)
+                        number, found, size = own, _Uses(depth), 0
+                    waiting[learn].append(text)
+                    size += len(text)
+                    if size > COUNTED_BYTES:
+                        count()
+                        size = 0
+        if found:
+            count()
+            yield from found.rows(number)
+
     return slices.select("slice", "learn", "text").mapInArrow(scan, "slice bigint, word binary, string bigint, uses bigint")
 
 
@@ -259,21 +297,27 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, slice_bytes: int = SLICE_BY
 
         if not len(texts):
             return pa.Table.from_arrays([pa.array([], kind) for kind in kinds], names)
-        counts = values.filter(pc.is_valid(values["word"]))
-        counts = dict(zip(counts["word"].to_pylist(), counts["value"].to_pylist()))
-        logs = {word: math.log10((uses + 0.1) / (total + 0.1 * (distinct + 1))) for word, uses in counts.items()}
-        values = values.filter(pc.is_valid(values["string"]))
-        strings, log_p = values["string"].to_numpy(), values["value"].to_numpy()
+        logs, strings, log_p = {}, [], []
+        smoothed = total + 0.1 * (distinct + 1)
+        for batch in values.to_batches():
+            words = batch.filter(pc.is_valid(batch["word"]))
+            logs.update((word, math.log10((uses + 0.1) / smoothed)) for word, uses in
+                        zip(words["word"].to_pylist(), words["value"].to_pylist()))
+            others = batch.filter(pc.is_valid(batch["string"]))
+            strings.append(others["string"].to_numpy())
+            log_p.append(others["value"].to_numpy())
+        unknown = math.log10(0.1 / smoothed)
+        strings, log_p = np.concatenate(strings), np.concatenate(log_p)
         order = np.argsort(strings)
         strings, log_p = strings[order], log_p[order]
         results = []
-        for low in range(0, len(texts), 500):
-            part = texts["text"][low:low + 500].to_pylist()
+        for low in range(0, len(texts), SCORED_TEXTS):
+            part = texts["text"][low:low + SCORED_TEXTS].to_pylist()
             found = log_p[np.searchsorted(strings, byte_strings(part, depth))]
             starts = np.cumsum([0] + [len(text) for text in part[:-1]])
             for text, log_text in zip(part, np.add.reduceat(found, starts).tolist()):
                 tokens = [*text.split(), b""]
-                results.append((len(tokens), sum(counts[token] > 0 for token in tokens), total,
+                results.append((len(tokens), sum(logs[token] > unknown for token in tokens), total,
                                 math.fsum(map(logs.__getitem__, tokens)), log_text))
         return pa.Table.from_arrays([texts["doc_id"], texts["learn"], *(pa.array(x, kind) for x, kind in
                                                                         zip(zip(*results), kinds[2:]))], names)

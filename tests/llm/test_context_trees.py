@@ -2,11 +2,12 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
 
-from epiframe.llm.context_trees import byte_probabilities, score_texts
+from epiframe.llm.context_trees import _parts, byte_probabilities, score_texts
 
 SCHEMA = "doc_id long, text string, learn boolean, word string, slice int"
 
@@ -96,3 +97,25 @@ def test_nothing_to_learn_from(spark):
     row, = score_texts(spark.createDataFrame([(1, "ab", False, "", 0)], SCHEMA)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (2, 0, 0, 0)
     assert row.score == pytest.approx(-3 * math.log10(256))
+
+
+def test_counting_a_slice_holds_few_texts_at_a_time():
+    import pyarrow as pa
+
+    class Rows:
+        """Runs the function given to mapInArrow in this process, where its memory can be traced."""
+        def select(self, *names):
+            return self
+
+        def mapInArrow(self, scan, schema):
+            return scan
+
+    text = b" ".join(b"%d" % (i % 997) for i in range(1000)) + b"\n"
+    batches = (pa.RecordBatch.from_pydict({"slice": [0] * 500, "learn": [True] * 500, "text": [text] * 500}) for _ in range(8))
+    tracemalloc.start()
+    found = pa.Table.from_batches(_parts(Rows(), 5)(batches)).to_pylist()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(row["uses"] for row in found if row["word"] is not None) == 4000 * 1001
+    assert sum(row["uses"] for row in found if row["string"] is not None) == 4000 * len(text)
+    assert most < 100_000_000

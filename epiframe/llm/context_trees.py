@@ -313,12 +313,12 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, slice_bytes: int = SLICE_BY
         results = []
         for low in range(0, len(texts), SCORED_TEXTS):
             part = texts["text"][low:low + SCORED_TEXTS].to_pylist()
-            found = log_p[np.searchsorted(strings, byte_strings(part, depth))]
+            needed, place = np.unique(byte_strings(part, depth), return_inverse=True)  # a search in order is much faster
+            found = log_p[np.searchsorted(strings, needed)][place]
             starts = np.cumsum([0] + [len(text) for text in part[:-1]])
             for text, log_text in zip(part, np.add.reduceat(found, starts).tolist()):
-                tokens = [*text.split(), b""]
-                results.append((len(tokens), sum(logs[token] > unknown for token in tokens), total,
-                                math.fsum(map(logs.__getitem__, tokens)), log_text))
+                tokens = [*map(logs.__getitem__, text.split()), logs[b""]]
+                results.append((len(tokens), len(tokens) - tokens.count(unknown), total, math.fsum(tokens), log_text))
         return pa.Table.from_arrays([texts["doc_id"], texts["learn"], *(pa.array(x, kind) for x, kind in
                                                                         zip(zip(*results), kinds[2:]))], names)
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiframe.operators import mutations as M
+from epiframe.operators.backup import checked_copy, fingerprint
 from epiframe.plans import tables as P
 from epiframe.sources.workspace import fresh_dir
 from tests.oracle import assert_same
@@ -119,3 +120,11 @@ def test_small_batch_merge_does_not_shuffle_facts(spark, sf001):
     changes = spark.read.parquet(f"{sf001}/fact_changes.parquet")
     plan = M.upsert(facts, changes, 10**9)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_a_copy_that_differs_from_its_source_is_refused(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a")], "id long, name string")
+    copy, found = checked_copy(rows, fresh_dir(spark, "copy-test"))
+    assert checked_copy(copy, fresh_dir(spark, "copy-test"), found)[1] == found == fingerprint(rows)
+    with pytest.raises(RuntimeError, match="differs from its source"):
+        checked_copy(rows.distinct(), fresh_dir(spark, "copy-test"), found)

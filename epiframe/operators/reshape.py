@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from epiframe.defaults import ID_COLUMNS, REQUIRED_COLUMNS
 from epiframe.functions.numeric import coerce_numeric
 from epiframe.functions.text import normalize_key
+from epiframe.operators.partitions import dealt_by_key
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ def validate_wide(df: DataFrame, required=REQUIRED_COLUMNS) -> list[str]:
 
 
 def wide_to_long(df: DataFrame, ids=ID_COLUMNS, measures=None,
-                 key_column: str = "location_key", layout: str = "cells") -> DataFrame:
+                 key_column: str = "location_key", layout: str = "ids", row_count: int | None = None) -> DataFrame:
     """Validate, normalize the key, unpivot, coerce and deduplicate.
 
     A missing key or date column is warned about and left NULL; missing
@@ -68,13 +69,16 @@ def wide_to_long(df: DataFrame, ids=ID_COLUMNS, measures=None,
     rows that differ only in raw key spelling or in junk text collapse.
 
     `layout` picks where the one shuffle happens:
-      * "cells" (default): deduplicate the long rows. Partial aggregation
-        collapses repeats before the exchange and the exchange key includes
-        the indicator and value, so a hot location cannot land in one task.
-      * "ids": hash-partition the wide rows on the normalized id columns
-        before the generator, so the exchange moves wide rows (far fewer
-        bytes for very wide extracts) and the distinct after the generator
-        needs no second exchange. Use it when no id tuple is hot.
+      * "ids" (default): bring wide rows with equal normalized id columns
+        together before the generator, in more tasks the more cells there are.
+        The exchange moves wide rows (far fewer bytes), the distinct after the
+        generator needs no exchange, and each task's share of it stays small.
+      * "cells": deduplicate the long rows. Partial aggregation collapses
+        repeats before the exchange, for which a task needs memory for all
+        cells of its input split. The exchange key includes the indicator and
+        value; use it when one id tuple holds a large share of the rows.
+
+    `row_count` is the number of wide rows, for callers whose `df` is costly to count.
     """
     validate_wide(df)
     missing = [c for c in ("latitude", "longitude") if c not in df.columns]
@@ -85,7 +89,8 @@ def wide_to_long(df: DataFrame, ids=ID_COLUMNS, measures=None,
     if key_column not in absent:
         df = df.withColumn(key_column, normalize_key(_q(key_column)))
     if layout == "ids":
-        df = df.repartition(*[_q(c) for c in ids])
+        cells = len(measures or measure_columns(df, ids)) * (df.count() if row_count is None else row_count)
+        df = dealt_by_key(df, *[_q(c) for c in ids], count=cells)
     elif layout != "cells":
         raise ValueError(f"unknown layout {layout!r}")
     return unpivot_wide(df, ids, measures).dropDuplicates()

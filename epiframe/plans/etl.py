@@ -107,7 +107,7 @@ def run_load_chain(spark: SparkSession, source_path: str, dest: str, user_id: st
                    source: str = DEFAULT_SOURCE, allowed=ALLOWED_USERS,
                    audit: AuditLog | None = None, load_time: dt.datetime | None = None,
                    source_format: str = "parquet", fmt: str = "parquet",
-                   layout: str = "cells", keep_columns: bool = False,
+                   layout: str = "ids", keep_columns: bool = False,
                    history_path: str | None = None) -> LoadResult:
     """Extract, validate, transform and load in one write job. The measures
     are the extract's own columns; see `load_long` for `keep_columns`. The
@@ -124,7 +124,7 @@ def run_load_chain(spark: SparkSession, source_path: str, dest: str, user_id: st
                             F.count_if(row_has_missing(wide)).alias("rows_with_nulls"))
     t1 = time.perf_counter()
     tr_obs = Observation("transform")
-    long_df = wide_to_long(wide_obs, layout=layout).observe(tr_obs, F.count(F.lit(1)).alias("rows"))
+    long_df = wide_to_long(wide_obs, layout=layout, row_count=wide.count()).observe(tr_obs, F.count(F.lit(1)).alias("rows"))
     t2 = time.perf_counter()
     load_obs = Observation("load")
     rows = load_long(spark, long_df, dest, user_id, source, allowed, audit, load_time, fmt, load_obs,
@@ -163,7 +163,7 @@ def run_mode(spark: SparkSession, mode: str, source_path: str, dest: str,
     wide = read_wide(spark, source_path, kwargs.get("source_format", "parquet"))
     if mode == "extract":
         return wide
-    long_df = wide_to_long(wide, layout=kwargs.get("layout", "cells"))
+    long_df = wide_to_long(wide, layout=kwargs.get("layout", "ids"))
     if mode == "transform":
         return long_df
     run_load_chain(spark, source_path, dest, user_id, source, **kwargs)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from epiframe.operators import coverage, mutations, partitions, series
 from epiframe.operators.backup import same_rows
 from epiframe.operators.joins import split_by_key
+from epiframe.operators.reshape import wide_to_long
 
 COLUMNS = ("location_key string, date string, latitude double, longitude double, indicator string, value double, "
            "created_at timestamp, updated_at timestamp, record_id long")
@@ -45,3 +46,11 @@ def test_a_large_batch_of_corrections_shuffles_only_rows_that_it_may_change(spar
     assert same_rows(small, large, exact=True)
     near, far = split_by_key(spark.range(10000), ["id"], spark.range(0, 10000, 100), ["id"], 100)
     assert near.where("id % 100 = 0").count() == 100 and near.count() < 1500 and near.count() + far.count() == 10000
+
+
+def test_large_extracts_are_reshaped_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_A_TASK", 100)
+    wide = spark.range(200).selectExpr("concat(' K', id) AS location_key", "'2023-01-01' AS date", "1.0D AS latitude", "2.0D AS longitude",
+                                       *[f"id * {i} AS m{i}" for i in range(5)]).coalesce(1)
+    tasks = wide_to_long(wide.union(wide)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 1000 and max(task["count"] for task in tasks) < 400

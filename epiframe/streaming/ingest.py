@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from epiframe.defaults import AUDIT_COLUMNS, DEFAULT_USER, LONG_COLUMNS
-from epiframe.operators.joins import null_safe_on
+from epiframe.defaults import AUDIT_COLUMNS, DEFAULT_USER, ID_COLUMNS, LONG_COLUMNS
+from epiframe.functions.text import normalize_key
+from epiframe.operators.joins import bounded_broadcast, null_safe_on
 from epiframe.operators.reshape import wide_to_long
 from epiframe.operators.stamping import numbered
 from epiframe.sources.tables import path_exists, read_table
@@ -46,22 +47,28 @@ def wide_stream(spark: SparkSession, source_dir: str, schema: T.StructType = WID
     return typed_wide(reader.load(source_dir), schema)
 
 
-def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def not_stored(rows: DataFrame, stored: DataFrame, arrived: DataFrame | None = None) -> DataFrame:
     """Long rows that `stored` lacks, NULL equal to NULL.
 
     Only the stored rows of the dates in `rows` are read. Dates are text and
     may be junk: where there are more than a filter should list, the whole span
-    from the first to the last is read.
+    from the first to the last is read. Most batches bring places and days that
+    are new, so the long rows are compared for those only that are stored already.
+    `arrived` holds the id columns of `rows`, where a smaller table has them.
     """
-    dates = [row["date"] for row in rows.select("date").distinct().limit(MOST_LISTED_DATES + 1).collect()]
+    arrived = (rows if arrived is None else arrived).select(*ID_COLUMNS)
+    dates = [row["date"] for row in arrived.select("date").distinct().limit(MOST_LISTED_DATES + 1).collect()]
     if len(dates) > MOST_LISTED_DATES:
-        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        first, last = arrived.agg(F.min("date"), F.max("date")).first()
         same_dates = F.col("date").isNull() | F.col("date").between(first, last)
     else:
         same_dates = F.col("date").isin([date for date in dates if date is not None])
         if None in dates:
             same_dates = same_dates | F.col("date").isNull()
     old = stored.where(same_dates).select(*LONG_COLUMNS)
+    known = old.select(*ID_COLUMNS).distinct()
+    known = known.join(arrived, null_safe_on(known, arrived, ID_COLUMNS), "left_semi").checkpoint()
+    old = bounded_broadcast(old.join(bounded_broadcast(known), null_safe_on(old, known, ID_COLUMNS), "left_semi"))
     return rows.join(old, null_safe_on(rows, old, LONG_COLUMNS), "left_anti")
 
 
@@ -84,11 +91,12 @@ def store_batch(wide: DataFrame, batch_id: int, table_path: str, user_id: str =
     """
     spark = wide.sparkSession
     shared_root(spark)
-    rows, next_id = wide_to_long(wide).checkpoint(), 0
+    rows, next_id = wide_to_long(wide), 0
     if path_exists(spark, table_path):
         stored = spark.read.schema(STORED_SCHEMA).parquet(table_path).where(F.col("batch_id") != batch_id)
         next_id = _next_id(stored, table_path, batch_id)
-        rows = not_stored(rows, stored).checkpoint()
+        rows = not_stored(rows, stored, wide.withColumn("location_key", normalize_key(F.col("location_key"))))
+    rows = rows.checkpoint()
     t = F.current_timestamp()
     stamps = {"created_at": t, "updated_at": t, "commit_dt": t, "user_id": F.lit(user_id), "source": F.lit(source)}
     (numbered(rows, next_id).withColumns(stamps).select(*LONG_COLUMNS, *AUDIT_COLUMNS)

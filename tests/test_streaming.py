@@ -79,3 +79,17 @@ def test_a_batch_reads_only_stored_files_with_its_dates(spark, sf0001, monkeypat
     assert f"EqualTo(date,{day})" in plan or f"In(date, [{day}])" in plan
     monkeypatch.setattr(I, "MOST_LISTED_DATES", 0)
     assert I.not_stored(rows, old).isEmpty()
+
+
+def test_rows_of_new_places_and_days_are_not_shuffled_to_compare_them(spark, sf0001):
+    wide, table = spark.read.parquet(f"{sf0001}/observations_wide.parquet"), fresh_dir(spark, "ingest-test") + "/facts"
+    I.store_batch(wide.where("location_key < 'M'"), 0, table)
+    rows = I.wide_to_long(wide.where("location_key >= 'M'")).checkpoint()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = I.not_stored(rows, spark.read.schema(I.STORED_SCHEMA).parquet(table))
+        assert "SortMergeJoin" not in new._jdf.queryExecution().executedPlan().toString()
+        assert new.count() == rows.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

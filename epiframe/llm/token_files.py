@@ -29,6 +29,8 @@ LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)
 
 ROWS_PER_COUNT = 50  # documents whose ids are counted together
+CHARACTERS_PER_CALL = 4_000_000  # encoded together
+KNOWN_UNITS = 1_000_000  # words that an encoder remembers
 
 
 def encode_values(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -59,8 +61,8 @@ def _tokenized(docs: DataFrame, path: str, end_id: int, kind: str) -> DataFrame:
         encode = encoder(path).encode
         for batch in batches:
             doc_ids, texts = batch.columns[0], batch.columns[1].to_pylist()
-            for low, high in slices(texts):
-                ids = [np.frombuffer(x + end, "<u4").astype(kind).tobytes() for x in encode(texts[low:high])]
+            for low, high in slices(texts, CHARACTERS_PER_CALL):
+                ids = [np.frombuffer(x + end, "<u4").astype(kind).tobytes() for x in encode(texts[low:high], KNOWN_UNITS)]
                 yield pa.RecordBatch.from_arrays([doc_ids[low:high], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     rows = docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")

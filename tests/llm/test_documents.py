@@ -1,6 +1,7 @@
 """Document operators against brute force on small tables with odd rows. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -55,6 +56,24 @@ def test_encoder_with_a_full_cache(texts, ids, monkeypatch):
             assert small.encode([text])[0] + bytes(4) == ids[i].tobytes()
 
 
+def test_encoder_cuts_where_the_tokenizer_does():
+    rng, tokenizer = random.Random(8), Tokenizer.from_file(TOKENIZER)
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", *"aZéÿ×÷ßжλ日à»…😀", *".,;:!?*#$%&|'<>-_09²", "'s", "  ", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    expected = [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder(TOKENIZER).encode(texts) == expected
+    assert encoder(TOKENIZER).encode(["", None]) == [b"", b""] and encoder(TOKENIZER).encode([]) == []
+
+
+def test_large_vocabularies_are_merged_once():
+    known, merged = UnitEncoder(TOKENIZER), []
+    merge = known._merged
+    known._merged = lambda units: merged.extend(units) or merge(units)
+    text = " " + " ".join(map("".join, itertools.islice(itertools.product("abcdefghijklm", repeat=5), 300_000)))
+    first, again = (known.encode([text], token_files.KNOWN_UNITS) for _ in range(2))
+    assert first == again and len(merged) == 300_000
+
+
 def test_packing_places_every_token_once(docs, ids):
     rows = packing.pack_documents(docs).toPandas()
     for row in rows.itertuples():
